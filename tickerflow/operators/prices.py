@@ -43,11 +43,14 @@ def pick_hourly_quote(keyed: DataFrame) -> DataFrame:
 
     A partial aggregate of a struct minimum, so a hot coin-hour is reduced on
     every map task before the shuffle instead of being sorted in one task.
+    A missing rank or id ranks after every present one.
     ``keyed`` needs ``coin_id, symbol, id, rank, price, date, hour,
     landed_at``.
     """
     best = F.min(F.struct(
+        F.col("rank").isNull().alias("no_rank"),
         F.col("rank").alias("rank"),
+        F.col("id").isNull().alias("no_id"),
         F.col("id").alias("id"),
         (-epoch_micros("landed_at")).alias("late_first"),
         nan_to_null("price").alias("price"),

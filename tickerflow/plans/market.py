@@ -225,7 +225,7 @@ prices AS (
     SELECT coin_id, symbol, rank, price, date, hour,
            CAST(date AS TIMESTAMP) + hour * INTERVAL 1 HOUR AS ts
     FROM (SELECT *, row_number() OVER (PARTITION BY coin_id, date, hour
-                                       ORDER BY rank, id, landed_at DESC, price NULLS FIRST) AS rn
+                                       ORDER BY rank NULLS LAST, id NULLS LAST, landed_at DESC, price NULLS FIRST) AS rn
           FROM keyed) AS k
     WHERE rn = 1
 ),
