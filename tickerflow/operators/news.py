@@ -169,6 +169,14 @@ def ledger_additions(fetches: DataFrame, ledger: DataFrame) -> DataFrame:
     return unseen(first, ledger).select("url", truncate_to_second("fetched_at").alias("scrape_time"))
 
 
+def ledger_additions_from_articles(articles: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Ledger rows for stored articles without an error that the ledger
+    lacks, stamped with their earliest scrape time."""
+    first = (articles.where(F.col("error").isNull()).groupBy("url")
+             .agg(F.min("scrape_time").alias("scrape_time")))
+    return unseen(first, ledger).select("url", "scrape_time")
+
+
 def update_ledger(ledger: DataFrame, fetches: DataFrame) -> DataFrame:
     """The ledger as it is plus the additions; rerunning adds nothing."""
     return ledger.select("url", "scrape_time").unionByName(ledger_additions(fetches, ledger))
