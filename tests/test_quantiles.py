@@ -51,7 +51,7 @@ def test_matches_brute_force(spark, method):
             assert out[k][name] == pytest.approx(ref(values, p)), (k, p)
 
 
-def test_reference_values(spark):
+def test_known_values(spark):
     df = spark.createDataFrame([(x,) for x in (10.0, 20.0, 30.0, 40.0)], "v double")
     lin = exact_quantiles(df, [], "v", [0.25, 0.5, 0.75], ["a", "b", "c"], LINEAR).first()
     dis = exact_quantiles(df, [], "v", [0.25, 0.5, 0.75], ["a", "b", "c"], DISCRETE).first()

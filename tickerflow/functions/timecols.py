@@ -8,30 +8,39 @@ depend on the session time zone.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_EPOCH = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
-
 
 def hour_ts(date_col: str = "date", hour_col: str = "hour") -> Column:
     """Midnight of ``date`` plus ``hour`` hours, as a naive timestamp."""
     return F.expr(f"timestampadd(HOUR, `{hour_col}`, cast(`{date_col}` AS TIMESTAMP_NTZ))")
 
 
+def _days(col: Column) -> Column:
+    return F.datediff(F.to_date(col), F.lit("1970-01-01").cast("date")).cast("long")
+
+
+def _micro_of_second(col: Column) -> Column:
+    return (F.extract(F.lit("SECOND"), col) * F.lit(1_000_000)).cast("long")
+
+
 def hour_index(ts: Column | str) -> Column:
-    """Whole hours since the epoch: a long key for range frames and joins."""
+    """Whole hours since the epoch: a long key for range frames and joins.
+
+    Built from the date and hour fields, so it needs no time zone."""
     col = F.col(ts) if isinstance(ts, str) else ts
-    return F.timestamp_diff("HOUR", F.expr(_EPOCH), col)
+    return _days(col) * F.lit(24) + F.hour(col).cast("long")
 
 
 def epoch_micros(ts: Column | str) -> Column:
-    """Microseconds since the epoch of a naive timestamp."""
+    """Microseconds since the epoch of a naive timestamp, from its fields."""
     col = F.col(ts) if isinstance(ts, str) else ts
-    return F.timestamp_diff("MICROSECOND", F.expr(_EPOCH), col)
+    return ((_days(col) * F.lit(24) + F.hour(col)) * F.lit(60) + F.minute(col)) \
+        * F.lit(60_000_000) + _micro_of_second(col)
 
 
 def truncate_to_second(ts: Column | str) -> Column:
     """Cut a naive timestamp down to its whole second (NULL stays NULL)."""
     col = F.col(ts) if isinstance(ts, str) else ts
-    frac = F.pmod(epoch_micros(col), F.lit(1_000_000))
+    frac = F.pmod(_micro_of_second(col), F.lit(1_000_000))
     return F.timestamp_add("MICROSECOND", -frac, col)
 
 

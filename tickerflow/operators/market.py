@@ -148,10 +148,10 @@ def _flag(cond: Column) -> Column:
 def flag_columns(compat: bool = False) -> list[Column]:
     """The 30 flag columns, as expressions over metrics joined to thresholds.
 
-    ``compat=True`` reproduces a known mistake of the original job: the week
-    volatility ``max`` flag tests against the maximum day volatility, and
-    the three month change and month volatility quartile flags test the week
-    metric against the month thresholds.
+    ``compat=True`` keeps the legacy flag definitions, which earlier reports
+    used: the week volatility ``max`` flag tests against the maximum day
+    volatility, and the three month change and month volatility quartile
+    flags test the week metric against the month thresholds.
     """
     cols = []
     for metric, stem in FLAG_STEMS:

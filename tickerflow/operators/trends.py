@@ -119,10 +119,23 @@ def streak_gains(df: DataFrame) -> DataFrame:
     return out
 
 
+def streak_columns(df: DataFrame) -> DataFrame:
+    """Lengths and gains of all tiers; each tier's two windows share one
+    sort over ``(coin_id, streak, date)``."""
+    out = df
+    for tier, base in TIERS.items():
+        w = Window.partitionBy("coin_id", f"{tier}_streak").orderBy("date")
+        upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        out = out.withColumns({
+            f"consecutive_{tier}_change": F.row_number().over(w).cast("int"),
+            f"{tier}_perc_change": pct(F.max("price_median").over(upto), F.min(base).over(upto)),
+        })
+    return out
+
+
 def daily_trends(prices: DataFrame) -> DataFrame:
     """Daily quartiles, change against the previous observed day, and three
     tiers of rising streaks, per coin and day, from the prices fact."""
     steps = previous_day(daily_summary(prices))
     steps = median_changes(steps).withColumn("overall_change", F.col("median_change"))
-    steps = streak_gains(streak_lengths(streak_ids(steps)))
-    return steps.select(*TREND_COLUMNS)
+    return streak_columns(streak_ids(steps)).select(*TREND_COLUMNS)

@@ -68,7 +68,7 @@ def export_snapshot(df: DataFrame, root: str, snapshot_date, snapshot_hour) -> N
 
 def export_snapshot_at(df: DataFrame, root: str, as_of_col: str = "as_of") -> None:
     """Like :func:`export_snapshot`, with date and hour taken from a column
-    of ``df`` (so no value needs to reach the driver)."""
+    of ``df`` (so no value is collected to the Spark driver)."""
     out = (rename_columns(df, snake_name)
            .withColumn("snapshot_date", F.to_date(as_of_col))
            .withColumn("snapshot_hour", F.hour(as_of_col).cast("int"))

@@ -24,8 +24,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tickerflow import schemas
 from tickerflow.operators.joins import dimension
-from tickerflow.operators.payloads import (loadable_records, parse_bodies, rejection_reason,
-                                           stamp_batch)
+from tickerflow.operators.payloads import loadable_records, quarantine, stamp_batch
 from tickerflow.operators.prices import PRICE_COLUMNS, nan_to_null, pick_hourly_quote
 
 
@@ -54,9 +53,7 @@ def ingest_batch(batch: DataFrame, batch_id: int, coins: DataFrame, prices_path:
     spark = batch.sparkSession
     batch = batch.persist()
     try:
-        bad = (parse_bodies(batch).withColumn("reason", rejection_reason())
-               .where(F.col("reason").isNotNull())
-               .select("batch_ts", "landed_at", "reason", F.lit(batch_id).alias("batch")))
+        bad = quarantine(batch).withColumn("batch", F.lit(batch_id).cast("long"))
         _replace_partitions(bad, quarantine_path, ["batch"])
 
         keyed = dimension(coins.select("coin_id", "symbol").where(F.col("symbol").isNotNull()))
