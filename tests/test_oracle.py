@@ -20,6 +20,8 @@ CASES = {
     "daily_trends": (market.run_daily_trends, market.DAILY_TRENDS_SQL),
     "coin_aggregates": (market.run_coin_aggregates, market.COIN_AGGREGATES_SQL),
     "coin_aggregates_compat": (market.run_coin_aggregates_compat, market.COIN_AGGREGATES_COMPAT_SQL),
+    "coin_aggregates_backfill": (market.run_coin_aggregates_backfill,
+                                 market.COIN_AGGREGATES_BACKFILL_SQL),
     "lookback_prices": (market.run_lookback_prices, market.LOOKBACK_PRICES_SQL),
     "volatility": (market.run_volatility, market.VOLATILITY_SQL),
     "attach_volatility": (market.run_attach_volatility, market.ATTACH_VOLATILITY_SQL),

@@ -435,3 +435,48 @@ quoted AS (
 SELECT c.coin_id, coalesce(quoted.new_rank, c.rank) AS rank, c.rank AS previous_rank,
        c.symbol, c.name
 FROM coin_listing c LEFT JOIN quoted ON c.symbol = quoted.symbol"""
+
+COIN_AGGREGATES_BACKFILL_SQL = PRICES_SQL + """,
+grid AS (SELECT t - i * INTERVAL 1 HOUR AS as_of FROM anchor_hour, range(168) AS r(i)),
+cur AS (SELECT g.as_of, p.coin_id, p.symbol, p.price FROM grid g JOIN prices p ON p.ts = g.as_of),
+anch AS (
+    SELECT g.as_of, p.coin_id,
+           max(CASE WHEN p.ts = g.as_of - INTERVAL 1 DAY THEN p.price END) AS price_1d,
+           count(CASE WHEN p.ts = g.as_of - INTERVAL 1 DAY THEN 1 END) AS n_1d,
+           max(CASE WHEN p.ts = g.as_of - INTERVAL 7 DAY THEN p.price END) AS price_7d,
+           count(CASE WHEN p.ts = g.as_of - INTERVAL 7 DAY THEN 1 END) AS n_7d,
+           max(CASE WHEN p.ts = g.as_of - INTERVAL 30 DAY THEN p.price END) AS price_30d,
+           count(CASE WHEN p.ts = g.as_of - INTERVAL 30 DAY THEN 1 END) AS n_30d,
+           stddev_samp(CASE WHEN p.ts >= g.as_of - INTERVAL 1 DAY THEN p.price END)
+             / NULLIF(avg(CASE WHEN p.ts >= g.as_of - INTERVAL 1 DAY THEN p.price END), 0) AS vol_1d,
+           stddev_samp(CASE WHEN p.ts >= g.as_of - INTERVAL 7 DAY THEN p.price END)
+             / NULLIF(avg(CASE WHEN p.ts >= g.as_of - INTERVAL 7 DAY THEN p.price END), 0) AS vol_7d,
+           stddev_samp(p.price) / NULLIF(avg(p.price), 0) AS vol_30d
+    FROM grid g JOIN prices p ON p.ts >= g.as_of - INTERVAL 30 DAY AND p.ts <= g.as_of
+    GROUP BY g.as_of, p.coin_id
+),
+m AS (
+    SELECT cur.as_of, cur.coin_id, cur.symbol, cur.price,
+           cur.price / NULLIF(a.price_1d, 0) * 100 - 100 AS day_change,
+           cur.price / NULLIF(a.price_7d, 0) * 100 - 100 AS week_change,
+           cur.price / NULLIF(a.price_30d, 0) * 100 - 100 AS month_change,
+           a.vol_1d, a.vol_7d, a.vol_30d
+    FROM cur JOIN anch a USING (as_of, coin_id)
+    WHERE a.n_1d > 0 AND a.n_7d > 0 AND a.n_30d > 0
+)
+"""
+
+
+def _threshold_by_hour_sql() -> str:
+    parts = []
+    for metric in market.METRICS:
+        parts += [f"min({metric}) AS {metric}_min", f"max({metric}) AS {metric}_max",
+                  f"quantile_disc({metric}, 0.25) AS {metric}_p25",
+                  f"quantile_disc({metric}, 0.5) AS {metric}_p50",
+                  f"quantile_disc({metric}, 0.75) AS {metric}_p75"]
+    return ", th AS (SELECT as_of, " + ", ".join(parts) + " FROM m GROUP BY as_of)\n"
+
+
+COIN_AGGREGATES_BACKFILL_SQL = (COIN_AGGREGATES_BACKFILL_SQL + _threshold_by_hour_sql()
+                                + _flags_sql(False).replace("SELECT coin_id", "SELECT m.as_of, coin_id")
+                                .replace("FROM m, th", "FROM m JOIN th ON m.as_of = th.as_of"))
