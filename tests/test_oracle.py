@@ -45,6 +45,7 @@ CASES = {
     "with_hour_ts": (market.run_with_hour_ts, market.WITH_HOUR_TS_SQL),
     "price_retention": (market.run_price_retention, market.RETENTION_SQL),
     "price_retention_compat": (market.run_price_retention_compat, market.RETENTION_COMPAT_SQL),
+    "expired_partitions": (market.run_expired_partitions, market.EXPIRED_PARTITIONS_SQL),
     "hourly_rank_refresh": (market.run_hourly_rank_refresh, market.HOURLY_RANK_REFRESH_SQL),
     "hour_gap_audit": (market.run_hour_gap_audit, market.HOUR_GAP_AUDIT_SQL),
     "daily_compaction": (market.run_daily_compaction, market.DAILY_COMPACTION_SQL),

@@ -45,6 +45,12 @@ def apply_retention(df: DataFrame, as_of: Column, days: int = 31, compat: bool =
     return df.where(~expired(as_of, days, compat))
 
 
+def expired_hours(df: DataFrame, as_of: Column, days: int = 31, compat: bool = False) -> DataFrame:
+    """Distinct ``(date, hour)`` pairs of a date/hour table past retention:
+    the partitions a storage lifecycle rule may remove."""
+    return df.select("date", "hour").distinct().where(expired(as_of, days, compat))
+
+
 def hour_gaps(quotes: DataFrame) -> DataFrame:
     """Batch hours with no rows between the first and the last batch hour.
 

@@ -28,10 +28,10 @@ from pyspark.sql import functions as F
 from tickerflow import schemas
 from tickerflow.functions.timecols import hour_ts
 from tickerflow.operators import market, news as N, payloads as PL, prices as P, trends
-from tickerflow.operators.maintenance import (complete_day, compact_day, expired,
+from tickerflow.operators.maintenance import (complete_day, compact_day, expired_hours,
                                               retention_cutoff, rotate_ranks)
 from tickerflow.session import materialize, scratch_dir
-from tickerflow.sources.files import write_partitioned
+from tickerflow.sources.files import append_partitioned, write_partitioned
 from tickerflow.sources.tables import read_table
 from tickerflow.sources.tables_rw import (append_rows, export_snapshot_at, read_current,
                                           replace_table)
@@ -104,8 +104,7 @@ def expired_partitions(spark: SparkSession, warehouse: str,
     """The stored ``(date, hour)`` partitions past retention at the latest
     hour, for a storage lifecycle rule to remove."""
     prices = spark.read.schema(schemas.PRICES).parquet(_p(warehouse, "prices"))
-    as_of = P.latest_hour(prices)
-    return prices.select("date", "hour").distinct().where(expired(as_of, retention_days))
+    return expired_hours(prices, P.latest_hour(prices), retention_days)
 
 
 def daily_market_refresh(spark: SparkSession, quotes: DataFrame, coins: DataFrame,
@@ -134,8 +133,10 @@ def news_harvest(spark: SparkSession, sources: DataFrame, pages: DataFrame,
                  ledger: DataFrame, warehouse: str) -> DataFrame:
     """The news job: new links from the seed pages, their stored fetches as
     cleaned articles (failed fetches kept with their error), articles
-    written by source, date and hour, then the ledger extended with the
-    successfully fetched URLs. A second run finds nothing new."""
+    appended by source, date and hour, then the ledger extended with the
+    successfully fetched URLs. Articles are keyed by fetch: a fetch already
+    stored is not written again, so a rerun (or a retry after a failure
+    between the two writes) adds nothing."""
     ledger_path = _p(warehouse, "scrape_ledger")
     if not _exists(spark, ledger_path):
         ledger.select("url", "scrape_time").write.mode("errorifexists").parquet(ledger_path)
@@ -144,9 +145,13 @@ def news_harvest(spark: SparkSession, sources: DataFrame, pages: DataFrame,
     new_links = N.discover_new_links(sources, pages, current).select("url").distinct()
     fetches = pages.join(new_links, "url", "left_semi")
     articles = N.extract_articles(fetches, sources)
-    write_partitioned(articles, _p(warehouse, "articles"), by=("source", "date", "hour"))
+    articles_path = _p(warehouse, "articles")
+    if _exists(spark, articles_path):
+        stored_ids = spark.read.schema(schemas.ARTICLES).parquet(articles_path).select("page_id")
+        articles = articles.join(stored_ids, "page_id", "left_anti")
+    append_partitioned(materialize(articles), articles_path, by=("source", "date", "hour"))
 
-    stored = spark.read.schema(schemas.ARTICLES).parquet(_p(warehouse, "articles"))
+    stored = spark.read.schema(schemas.ARTICLES).parquet(articles_path)
     additions = materialize(N.ledger_additions_from_articles(stored, current))
     append_rows(additions, ledger_path)
     return stored

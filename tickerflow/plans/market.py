@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from tickerflow.functions.timecols import hour_ts, hours_before, with_hour_ts
 from tickerflow.operators import market, prices as P, trends
-from tickerflow.operators.maintenance import (apply_retention, complete_day, hour_gaps,
-                                              rotate_ranks)
+from tickerflow.operators.maintenance import (apply_retention, complete_day, expired_hours,
+                                              hour_gaps, rotate_ranks)
 from tickerflow.sources.tables import read_table
 
 
@@ -195,6 +195,12 @@ def run_price_retention_compat(spark: SparkSession, root: str, days: int = 31) -
                            compat=True).select(*P.PRICE_COLUMNS)
 
 
+def run_expired_partitions(spark: SparkSession, root: str, days: int = 31) -> DataFrame:
+    """Date and hour partitions of the prices fact past retention at the
+    latest hour, for a lifecycle rule to remove."""
+    return expired_hours(_prices(spark, root), _as_of(spark, root), days)
+
+
 def run_hourly_rank_refresh(spark: SparkSession, root: str) -> DataFrame:
     """The coin listing with ranks rotated by the latest hour's quotes."""
     quotes, coins = _inputs(spark, root)
@@ -250,6 +256,9 @@ SELECT coin_id, symbol, rank, price, date, hour FROM prices, anchor_hour
 WHERE NOT (date <= CAST(anchor_hour.t - INTERVAL 31 DAY AS DATE)
            AND hour <= hour(anchor_hour.t - INTERVAL 31 DAY))"""
 
+EXPIRED_PARTITIONS_SQL = PRICES_SQL + """
+SELECT DISTINCT date, hour FROM prices, anchor_hour WHERE ts <= anchor_hour.t - INTERVAL 31 DAY"""
+
 LISTED_PRICES_SQL = """
 SELECT * FROM hourly_quotes q
 WHERE EXISTS (SELECT 1 FROM coin_listing c WHERE c.symbol = q.symbol)"""

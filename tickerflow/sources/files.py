@@ -142,3 +142,8 @@ def write_partitioned(df: DataFrame, path: str, by: Sequence[str] = ("date", "ho
     (df.repartition(*by).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy(*by).parquet(path))
+
+
+def append_partitioned(df: DataFrame, path: str, by: Sequence[str]) -> None:
+    """Append rows into partition folders, leaving existing rows in place."""
+    df.repartition(*by).write.mode("append").partitionBy(*by).parquet(path)
