@@ -79,6 +79,27 @@ def latest_hour(df: DataFrame) -> Column:
     return df.select(hour_ts().alias("ts")).agg(F.max("ts")).scalar()
 
 
+def ts_literal(value) -> Column:
+    """A naive timestamp as a literal column (NULL for None), built from its
+    text so no time zone is involved."""
+    if value is None:
+        return F.lit(None).cast("timestamp_ntz")
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
+def resolve_hour(hour: Column, df: DataFrame) -> Column:
+    """Evaluate a one-value scalar (such as :func:`latest_hour`) once and
+    return it as a literal. Literal bounds reach the Parquet reader, which
+    then prunes partitions and skips row groups by their statistics."""
+    return ts_literal(df.sparkSession.range(1).select(hour.alias("v")).first()["v"])
+
+
+def since(quotes: DataFrame, as_of: Column, hours: int) -> DataFrame:
+    """Rows of a date/hour table from the day of ``as_of - hours`` on: a
+    date bound the scan can prune with; exact hours are filtered later."""
+    return quotes.where(F.col("date") >= F.to_date(hours_before(as_of, hours)))
+
+
 def latest_listed_hour(quotes: DataFrame, coins: DataFrame) -> Column:
     """Latest batch hour among quotes that key to some coin.
 

@@ -83,12 +83,13 @@ def hourly_market_refresh(spark: SparkSession, payloads: DataFrame, coins: DataF
     write_partitioned(PL.load_prices(payloads, coins), _p(warehouse, "prices"))
 
     records = PL.stamp_batch(PL.loadable_records(payloads))
-    latest = P.latest_hour(records)
+    latest = P.resolve_hour(P.latest_hour(records), records)
     replace_table(rotate_ranks(coins, records, latest), _p(warehouse, "coin_listing"))
 
     prices = read_prices(spark, warehouse)
-    as_of = P.latest_hour(prices)
-    aggregates = market.coin_aggregates(prices, as_of).withColumn("as_of", as_of)
+    as_of = P.resolve_hour(P.latest_hour(prices), prices)
+    recent = P.since(prices, as_of, 24 * 30)
+    aggregates = market.coin_aggregates(recent, as_of).withColumn("as_of", as_of)
     aggregates = materialize(aggregates)
     replace_table(aggregates.drop("as_of"), _p(warehouse, "coin_aggregates"))
     export_snapshot_at(aggregates, _p(warehouse, "exports", "coin_aggregates"))

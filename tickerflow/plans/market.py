@@ -22,14 +22,29 @@ def _inputs(spark: SparkSession, root: str):
     return read_table(spark, root, "hourly_quotes"), read_table(spark, root, "coin_listing")
 
 
-def _prices(spark: SparkSession, root: str) -> DataFrame:
+def _prices(spark: SparkSession, root: str, as_of=None, back_hours: int | None = None) -> DataFrame:
+    """The prices fact; with ``as_of`` and ``back_hours``, only from the day
+    of ``as_of - back_hours`` on, read with a date bound the scan prunes by."""
     quotes, coins = _inputs(spark, root)
+    if as_of is not None and back_hours is not None:
+        quotes = P.since(quotes, as_of, back_hours)
     return P.canonical_prices(quotes, coins)
 
 
 def _as_of(spark: SparkSession, root: str):
+    """The latest batch hour of the prices fact, resolved once to a literal."""
     quotes, coins = _inputs(spark, root)
-    return P.latest_listed_hour(quotes, coins)
+    return P.resolve_hour(P.latest_listed_hour(quotes, coins), quotes)
+
+
+def _recent(spark: SparkSession, root: str, back_hours: int):
+    """``(prices since as_of - back_hours, as_of)``."""
+    as_of = _as_of(spark, root)
+    return _prices(spark, root, as_of, back_hours), as_of
+
+
+MONTH = 24 * 30
+BACKFILL_HOURS = 168
 
 
 # --- the prices fact and its slices ---------------------------------------
@@ -53,12 +68,14 @@ def run_prices(spark: SparkSession, root: str) -> DataFrame:
 
 def run_at_hour(spark: SparkSession, root: str) -> DataFrame:
     """Prices at the latest batch hour."""
-    return P.at_hour(_prices(spark, root), _as_of(spark, root)).select(*P.PRICE_COLUMNS)
+    prices, as_of = _recent(spark, root, 0)
+    return P.at_hour(prices, as_of).select(*P.PRICE_COLUMNS)
 
 
 def run_trailing(spark: SparkSession, root: str, days: int = 7) -> DataFrame:
     """Prices of the trailing ``days`` ending at the latest batch hour."""
-    return P.trailing(_prices(spark, root), _as_of(spark, root), days).select(*P.PRICE_COLUMNS)
+    prices, as_of = _recent(spark, root, 24 * days)
+    return P.trailing(prices, as_of, days).select(*P.PRICE_COLUMNS)
 
 
 def run_valid_prices(spark: SparkSession, root: str, symbols=None) -> DataFrame:
@@ -75,22 +92,26 @@ def run_with_hour_ts(spark: SparkSession, root: str) -> DataFrame:
 
 def run_coin_aggregates(spark: SparkSession, root: str) -> DataFrame:
     """Coin aggregates at the latest batch hour of the prices fact."""
-    return market.coin_aggregates(_prices(spark, root), _as_of(spark, root))
+    prices, as_of = _recent(spark, root, MONTH)
+    return market.coin_aggregates(prices, as_of)
 
 
 def run_coin_aggregates_compat(spark: SparkSession, root: str) -> DataFrame:
     """Coin aggregates with the legacy flag columns and open volatility windows."""
-    return market.coin_aggregates(_prices(spark, root), _as_of(spark, root), compat=True)
+    prices, as_of = _recent(spark, root, MONTH)
+    return market.coin_aggregates(prices, as_of, compat=True)
 
 
-def run_coin_aggregates_backfill(spark: SparkSession, root: str, hours: int = 168) -> DataFrame:
+def run_coin_aggregates_backfill(spark: SparkSession, root: str,
+                                 hours: int = BACKFILL_HOURS) -> DataFrame:
     """Coin aggregates for each of the last ``hours`` hours, as each saw them."""
-    return market.coin_aggregates_history(_prices(spark, root), _as_of(spark, root), hours)
+    prices, as_of = _recent(spark, root, MONTH + hours)
+    return market.coin_aggregates_history(prices, as_of, hours)
 
 
 def _anchored(spark: SparkSession, root: str) -> DataFrame:
-    m = market.coin_metrics(_prices(spark, root), _as_of(spark, root))
-    return market.price_changes(market.has_all_anchors(m))
+    prices, as_of = _recent(spark, root, MONTH)
+    return market.price_changes(market.has_all_anchors(market.coin_metrics(prices, as_of)))
 
 
 def run_lookback_prices(spark: SparkSession, root: str) -> DataFrame:
@@ -110,8 +131,8 @@ def run_attach_volatility(spark: SparkSession, root: str) -> DataFrame:
 
 def run_volatility(spark: SparkSession, root: str) -> DataFrame:
     """Relative volatility over 1, 7 and 30 days of every coin in the window."""
-    m = market.coin_metrics(_prices(spark, root), _as_of(spark, root))
-    return m.select("coin_id", "vol_1d", "vol_7d", "vol_30d")
+    prices, as_of = _recent(spark, root, MONTH)
+    return market.coin_metrics(prices, as_of).select("coin_id", "vol_1d", "vol_7d", "vol_30d")
 
 
 def run_extreme_flags(spark: SparkSession, root: str) -> DataFrame:
@@ -186,7 +207,8 @@ def run_streak_gains(spark: SparkSession, root: str) -> DataFrame:
 
 def run_price_retention(spark: SparkSession, root: str, days: int = 31) -> DataFrame:
     """Prices still retained at the latest hour."""
-    return apply_retention(_prices(spark, root), _as_of(spark, root), days).select(*P.PRICE_COLUMNS)
+    prices, as_of = _recent(spark, root, 24 * days)
+    return apply_retention(prices, as_of, days).select(*P.PRICE_COLUMNS)
 
 
 def run_price_retention_compat(spark: SparkSession, root: str, days: int = 31) -> DataFrame:
@@ -204,7 +226,8 @@ def run_expired_partitions(spark: SparkSession, root: str, days: int = 31) -> Da
 def run_hourly_rank_refresh(spark: SparkSession, root: str) -> DataFrame:
     """The coin listing with ranks rotated by the latest hour's quotes."""
     quotes, coins = _inputs(spark, root)
-    return rotate_ranks(coins, quotes, P.latest_hour(quotes))
+    latest = P.resolve_hour(P.latest_hour(quotes), quotes)
+    return rotate_ranks(coins, P.since(quotes, latest, 0), latest)
 
 
 def run_hour_gap_audit(spark: SparkSession, root: str) -> DataFrame:
