@@ -55,3 +55,38 @@ def test_hot_group_quantiles_spread_by_range(spark):
     plan = _plan(market.run_daily_quartiles(spark, data_root("sf0.01")))
     assert "rangepartitioning(symbol" in plan
     assert "percentile(" not in plan
+
+
+def _full_scan_latest(quotes, coins):
+    from tickerflow.operators import prices as P
+    return quotes.sparkSession.range(1).select(P.latest_listed_hour(quotes, coins)).first()[0]
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_latest_hour_search_equals_full_scan(spark, scale):
+    from tickerflow.operators import prices as P
+    from tickerflow.sources.tables import read_table
+
+    quotes = read_table(spark, data_root(scale), "hourly_quotes")
+    coins = read_table(spark, data_root(scale), "coin_listing")
+    found = spark.range(1).select(P.find_latest_listed_hour(quotes, coins)).first()[0]
+    assert found == _full_scan_latest(quotes, coins)
+
+
+def test_latest_hour_search_walks_back_past_unlisted_days(spark):
+    import datetime as dt
+
+    from tickerflow.operators import prices as P
+
+    # Made-up quotes: only the oldest day holds a listed symbol, so the
+    # search must widen its span several times before finding it.
+    rows = [("ZZZ", dt.date(2024, 1, d), h) for d in range(2, 12) for h in (0, 23)]
+    rows += [("AAA", dt.date(2024, 1, 1), 5), ("AAA", dt.date(2024, 1, 1), 7), (None, dt.date(2024, 1, 12), 1)]
+    quotes = spark.createDataFrame(rows, "symbol string, date date, hour int")
+    coins = spark.createDataFrame([(1, "AAA")], "coin_id long, symbol string")
+    found = spark.range(1).select(P.find_latest_listed_hour(quotes, coins)).first()[0]
+    assert found == dt.datetime(2024, 1, 1, 7) == _full_scan_latest(quotes, coins)
+    none = spark.createDataFrame([(2, "QQQ")], "coin_id long, symbol string")
+    assert spark.range(1).select(P.find_latest_listed_hour(quotes, none)).first()[0] is None
+    empty = quotes.where("false")
+    assert spark.range(1).select(P.find_latest_listed_hour(empty, coins)).first()[0] is None

@@ -109,6 +109,34 @@ def latest_listed_hour(quotes: DataFrame, coins: DataFrame) -> Column:
     return latest_hour(listed_prices(quotes.select("symbol", "date", "hour"), coins))
 
 
+def find_latest_listed_hour(quotes: DataFrame, coins: DataFrame) -> Column:
+    """:func:`latest_listed_hour` resolved to a literal without reading the
+    whole history.
+
+    The newest day is searched first, then spans twice as long each time,
+    each step reading only the days not yet seen, until a listed quote turns
+    up or the first day is passed. An hourly run over a date-partitioned
+    history thus reads about one day; the search never reads more than
+    twice the days it needs, and the answer is the same as over all rows.
+    """
+    from datetime import timedelta
+
+    dates = quotes.agg(F.min("date").alias("lo"), F.max("date").alias("hi")).first()
+    first, upper = dates["lo"], dates["hi"]
+    if upper is None:
+        return ts_literal(None)
+    span, stop = 1, None
+    while True:
+        start = upper - timedelta(days=span - 1)
+        part = quotes.select("symbol", "date", "hour").where(F.col("date") >= F.lit(start))
+        if stop is not None:
+            part = part.where(F.col("date") < F.lit(stop))
+        found = listed_prices(part, coins).agg(F.max(hour_ts()).alias("v")).first()["v"]
+        if found is not None or start <= first:
+            return ts_literal(found)
+        stop, span = start, span * 2
+
+
 def valid_prices(df: DataFrame, symbols: Sequence[str] | None = None) -> DataFrame:
     """Rows with a usable price: not NULL, not NaN, not zero; negatives stay."""
     out = df.where(F.col("price").isNotNull() & ~F.isnan("price") & (F.col("price") != 0))

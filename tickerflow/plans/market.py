@@ -34,7 +34,7 @@ def _prices(spark: SparkSession, root: str, as_of=None, back_hours: int | None =
 def _as_of(spark: SparkSession, root: str):
     """The latest batch hour of the prices fact, resolved once to a literal."""
     quotes, coins = _inputs(spark, root)
-    return P.resolve_hour(P.latest_listed_hour(quotes, coins), quotes)
+    return P.find_latest_listed_hour(quotes, coins)
 
 
 def _recent(spark: SparkSession, root: str, back_hours: int):
