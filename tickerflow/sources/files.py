@@ -135,15 +135,26 @@ def write(df: DataFrame, path: str, fmt: str) -> None:
         write_json(df, path)
 
 
+def clustered_for_write(df: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Cluster rows by the partition columns before a partitioned write.
+
+    A rebalance rather than a hash repartition: each partition value still
+    goes to few tasks (few files per folder), but adaptive execution splits
+    a value holding a large share of the rows (one busy hour or source) over
+    several tasks and merges small ones, so no single task writes a hot
+    folder alone.
+    """
+    return df.hint("rebalance", *by)
+
+
 def write_partitioned(df: DataFrame, path: str, by: Sequence[str] = ("date", "hour")) -> None:
     """One folder per partition value; rewriting replaces only the
-    partitions present in ``df``. Rows are clustered by the partition
-    columns first, so each task writes few files."""
-    (df.repartition(*by).write.mode("overwrite")
+    partitions present in ``df``. See :func:`clustered_for_write`."""
+    (clustered_for_write(df, by).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy(*by).parquet(path))
 
 
 def append_partitioned(df: DataFrame, path: str, by: Sequence[str]) -> None:
     """Append rows into partition folders, leaving existing rows in place."""
-    df.repartition(*by).write.mode("append").partitionBy(*by).parquet(path)
+    clustered_for_write(df, by).write.mode("append").partitionBy(*by).parquet(path)

@@ -26,6 +26,7 @@ from tickerflow import schemas
 from tickerflow.operators.joins import dimension
 from tickerflow.operators.payloads import loadable_records, quarantine, stamp_batch
 from tickerflow.operators.prices import PRICE_COLUMNS, nan_to_null, pick_hourly_quote
+from tickerflow.sources.files import clustered_for_write
 
 
 # Keyed feed records as staged per hour and micro-batch.
@@ -68,7 +69,7 @@ def ingest_batch(batch: DataFrame, batch_id: int, coins: DataFrame, prices_path:
         staged = spark.read.schema(STAGED).parquet(staging_path).drop("batch")
         candidates = staged.join(touched, ["date", "hour"], "left_semi")
         winners = pick_hourly_quote(candidates).select(*PRICE_COLUMNS)
-        _replace_partitions(winners.repartition("date", "hour"), prices_path, ["date", "hour"])
+        _replace_partitions(clustered_for_write(winners, ["date", "hour"]), prices_path, ["date", "hour"])
     finally:
         batch.unpersist()
 
