@@ -65,3 +65,26 @@ def test_compaction_refuses_a_day_with_missing_hours(spark):
                                           dt.datetime(2026, 1, 5, h)) for h in (3, 17, 17)],
                                  schemas.QUOTES)
     assert compact_day(full, day).where(F.col("hour") == 17).count() == 2
+
+
+def test_daily_refresh_keeps_summaries_and_matches_a_full_recompute(spark):
+    from tickerflow.operators import prices as P, trends
+
+    root = data_root("sf0.01")
+    quotes = read_table(spark, root, "hourly_quotes")
+    coins = read_table(spark, root, "coin_listing")
+    full_days = (quotes.groupBy("date").agg(F.countDistinct("hour").alias("n"))
+                 .where("n = 24").orderBy("date").collect())
+    early, late = full_days[len(full_days) // 2]["date"], full_days[-1]["date"]
+    assert early < late
+    warehouse = tempfile.mkdtemp(prefix="tickerflow-daily-")
+
+    jobs.daily_market_refresh(spark, quotes.where(F.col("date") <= early), coins, warehouse, early)
+    stored = spark.read.parquet(f"{warehouse}/daily_summary").select("date").distinct()
+    assert stored.agg(F.max("date")).first()[0] == early
+
+    result = _rows(jobs.daily_market_refresh(spark, quotes, coins, warehouse, late))
+    expected = _rows(trends.daily_trends(P.canonical_prices(quotes, coins)))
+    assert result and result == expected
+    rerun = _rows(jobs.daily_market_refresh(spark, quotes, coins, warehouse, late))
+    assert rerun == expected

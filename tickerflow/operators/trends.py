@@ -133,9 +133,17 @@ def streak_columns(df: DataFrame) -> DataFrame:
     return out
 
 
+def trends_from_summary(summary: DataFrame) -> DataFrame:
+    """Daily trends from stored five-number summaries (one row per coin and
+    day, as :func:`daily_summary` returns). The summaries are the only
+    input the windows need, so a daily run can keep them and compute just
+    the new day's."""
+    steps = previous_day(summary)
+    steps = median_changes(steps).withColumn("overall_change", F.col("median_change"))
+    return streak_columns(streak_ids(steps)).select(*TREND_COLUMNS)
+
+
 def daily_trends(prices: DataFrame) -> DataFrame:
     """Daily quartiles, change against the previous observed day, and three
     tiers of rising streaks, per coin and day, from the prices fact."""
-    steps = previous_day(daily_summary(prices))
-    steps = median_changes(steps).withColumn("overall_change", F.col("median_change"))
-    return streak_columns(streak_ids(steps)).select(*TREND_COLUMNS)
+    return trends_from_summary(daily_summary(prices))

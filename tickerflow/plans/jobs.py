@@ -12,6 +12,7 @@ Warehouse layout::
     coin_aggregates/version=        latest aggregates, committed versions
     exports/coin_aggregates/snapshot_date=/snapshot_hour=
     daily_quotes/date=              compacted days of landed quotes
+    daily_summary/date=             five-number summaries per coin and day
     daily_trends/version=           latest trends, committed versions
     exports/daily_trends/snapshot_date=/snapshot_hour=
     quarantine/payloads/date=/hour= unloadable responses with a reason
@@ -94,8 +95,7 @@ def hourly_market_refresh(spark: SparkSession, payloads: DataFrame, coins: DataF
     replace_table(aggregates.drop("as_of"), _p(warehouse, "coin_aggregates"))
     export_snapshot_at(aggregates, _p(warehouse, "exports", "coin_aggregates"))
 
-    cutoff = (prices.agg(F.max(hour_ts()).alias("as_of"))
-              .select(retention_cutoff(F.col("as_of"), retention_days).alias("cutoff")))
+    cutoff = spark.range(1).select(retention_cutoff(as_of, retention_days).alias("cutoff"))
     cutoff.write.mode("append").parquet(_p(warehouse, "retention"))
     return read_current(spark, _p(warehouse, "coin_aggregates"))
 
@@ -108,13 +108,38 @@ def expired_partitions(spark: SparkSession, warehouse: str,
     return expired_hours(prices, P.latest_hour(prices), retention_days)
 
 
+def refresh_daily_summaries(spark: SparkSession, quotes: DataFrame, coins: DataFrame,
+                            warehouse: str, date) -> DataFrame:
+    """Store the per coin and day summaries of the days not stored yet and
+    of ``date``, and return every stored summary.
+
+    A past day's summary does not change, so a daily run reads the quotes of
+    the new day (and of any day never summarised), not the whole history;
+    the trend windows then run over the stored summaries, whose size is
+    coins times days. Rerunning a day recomputes that day.
+    """
+    path = _p(warehouse, "daily_summary")
+    days = quotes.select("date").where(F.col("date").isNotNull()).distinct()
+    if _exists(spark, path):
+        stored = spark.read.schema(schemas.DAILY_SUMMARY).parquet(path).select("date").distinct()
+        days = days.join(stored, "date", "left_anti")
+    todo = days.union(spark.range(1).select(F.lit(date).cast("date").alias("date"))).distinct()
+    # Fixed before the write below replaces partitions of the folder it read.
+    todo = materialize(todo)
+    fresh = trends.daily_summary(P.canonical_prices(quotes.join(todo, "date", "left_semi"), coins))
+    write_partitioned(fresh, path, by=("date",))
+    return (spark.read.schema(schemas.DAILY_SUMMARY).parquet(path)
+            .select(*[f.name for f in schemas.DAILY_SUMMARY.fields]))
+
+
 def daily_market_refresh(spark: SparkSession, quotes: DataFrame, coins: DataFrame,
                          warehouse: str, date=None) -> DataFrame:
     """The daily job for ``date`` (default: the latest day with all 24 hours).
 
     Refuse a day with a missing hour (naming the hours), compact the day's
-    landed quotes into one dataset, compute daily trends over the retained
-    history, replace the trends table and export it under the day.
+    landed quotes into one dataset, store the day's per-coin summaries,
+    compute daily trends over all stored summaries, replace the trends
+    table and export it under the day.
     """
     if date is None:
         date = quotes.select(complete_day(quotes).alias("d")).first()["d"]
@@ -123,7 +148,8 @@ def daily_market_refresh(spark: SparkSession, quotes: DataFrame, coins: DataFram
     day = compact_day(quotes, date)
     write_partitioned(day, _p(warehouse, "daily_quotes"), by=("date",))
 
-    result = materialize(trends.daily_trends(P.canonical_prices(quotes, coins)))
+    summary = refresh_daily_summaries(spark, quotes, coins, warehouse, date)
+    result = materialize(trends.trends_from_summary(summary))
     replace_table(result, _p(warehouse, "daily_trends"))
     stamped = result.withColumn("as_of", F.lit(date).cast("date").cast("timestamp_ntz"))
     export_snapshot_at(stamped, _p(warehouse, "exports", "daily_trends"))

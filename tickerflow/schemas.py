@@ -45,6 +45,18 @@ PRICES = T.StructType([
     T.StructField("hour", T.IntegerType()),
 ])
 
+# Five-number summary of one coin's usable prices on one day.
+DAILY_SUMMARY = T.StructType([
+    T.StructField("coin_id", T.LongType()),
+    T.StructField("symbol", T.StringType()),
+    T.StructField("date", T.DateType()),
+    T.StructField("min_price", T.DoubleType()),
+    T.StructField("price25_perc", T.DoubleType()),
+    T.StructField("price_median", T.DoubleType()),
+    T.StructField("price75_perc", T.DoubleType()),
+    T.StructField("max_price", T.DoubleType()),
+])
+
 # Landed raw feed responses.
 PAYLOADS = T.StructType([
     T.StructField("batch_ts", T.TimestampNTZType()),
