@@ -38,8 +38,9 @@ def _groups(seed=7):
 def test_matches_brute_force(spark, method):
     rows = _groups()
     df = spark.createDataFrame(rows, "k string, v double").repartition(5)
-    probs = [0.25, 0.5, 0.75]
-    out = {r["k"]: r for r in exact_quantiles(df, ["k"], "v", probs, ["a", "b", "c"], method).collect()}
+    probs = [0.0, 0.25, 0.5, 0.75, 1.0]
+    names = ["lo", "a", "b", "c", "hi"]
+    out = {r["k"]: r for r in exact_quantiles(df, ["k"], "v", probs, names, method).collect()}
     by_key = {}
     for k, v in rows:
         if v is not None:
@@ -47,8 +48,9 @@ def test_matches_brute_force(spark, method):
     assert set(out) == set(by_key)
     ref = _linear if method == LINEAR else _discrete
     for k, values in by_key.items():
-        for name, p in zip("abc", probs):
+        for name, p in zip(names, probs):
             assert out[k][name] == pytest.approx(ref(values, p)), (k, p)
+        assert (out[k]["lo"], out[k]["hi"]) == (min(values), max(values))
 
 
 def test_known_values(spark):

@@ -144,18 +144,16 @@ def thresholds(metrics: DataFrame, by: Sequence[str]) -> DataFrame:
     """Per ``by`` group, min, max and discrete quartiles of every metric.
 
     Metrics are unpivoted to one long column so a single exact-quantile plan
-    serves all six; the result is pivoted back to one row per group with
-    columns ``<metric>_<min|max|p25|p50|p75>``.
+    serves all six; the discrete quantiles at 0 and 1 are the minimum and
+    maximum, so the same pass gives the extremes. The result is pivoted back
+    to one row per group with columns ``<metric>_<min|max|p25|p50|p75>``.
     """
     by = list(by)
     long = (metrics.select(*by, "coin_id", *[F.col(m).cast("double") for m in METRICS])
             .unpivot([*by, "coin_id"], METRICS, "metric", "value")
             .where(F.col("value").isNotNull()))
-    extremes = long.groupBy(*by, "metric").agg(F.min("value").alias("min"),
-                                                F.max("value").alias("max"))
-    quarts = exact_quantiles(long, [*by, "metric"], "value", [0.25, 0.5, 0.75],
-                             ["p25", "p50", "p75"], DISCRETE)
-    th = extremes.join(quarts, [*by, "metric"], "left")
+    th = exact_quantiles(long, [*by, "metric"], "value", [0.0, 0.25, 0.5, 0.75, 1.0],
+                         ["min", "p25", "p50", "p75", "max"], DISCRETE)
     return (th.groupBy(*by).pivot("metric", METRICS)
             .agg(F.first("min").alias("min"), F.first("max").alias("max"),
                  F.first("p25").alias("p25"), F.first("p50").alias("p50"),
