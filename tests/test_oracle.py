@@ -52,6 +52,8 @@ CASES = {
     "hourly_price_load": (feed.run_hourly_price_load, feed.HOURLY_PRICE_LOAD_SQL),
     "payload_rows": (feed.run_payload_rows, feed.PAYLOAD_ROWS_SQL),
     "payload_quarantine": (feed.run_payload_quarantine, feed.PAYLOAD_QUARANTINE_SQL),
+    "payload_quarantine_by_hour": (feed.run_payload_quarantine_by_hour,
+                                   feed.PAYLOAD_QUARANTINE_BY_HOUR_SQL),
     "stamp_batch": (feed.run_stamp_batch, feed.STAMP_BATCH_SQL),
     "prune_columns": (feed.run_prune_columns, feed.PRUNE_COLUMNS_SQL),
     "pick_sources": (news.run_pick_sources, news.PICK_SOURCES_SQL),
