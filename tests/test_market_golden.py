@@ -159,3 +159,16 @@ def test_retention(spark, compat, kept):
     as_of = F.lit(dt.datetime(2024, 2, 10, 5)).cast("timestamp_ntz")
     out = apply_retention(_prices(spark, rows), as_of, 31, compat=compat)
     assert {f"{r['date']:%m-%d} {r['hour']:02d}" for r in out.collect()} == kept
+
+
+def test_coin_hour_gaps(spark):
+    from tickerflow.operators.maintenance import coin_hour_gaps
+
+    day = dt.date(2024, 1, 1)
+    # Made-up fact: coin 1 quoted at hours 0, 3 and 5; coin 2 only at hour 2.
+    # The feed delivered hours 0, 1, 2, 3 and 5; hour 4 is missing for all.
+    prices = _prices(spark, [(1, "A", 1, 1.0, day, 0), (1, "A", 1, None, day, 3),
+                             (1, "A", 1, 2.0, day, 5), (2, "B", 2, 3.0, day, 2)])
+    quotes = spark.createDataFrame([(day, h) for h in (0, 1, 2, 3, 5, 5)], "date date, hour int")
+    got = sorted(tuple(r) for r in coin_hour_gaps(prices, quotes).collect())
+    assert got == [(1, "A", day, 1), (1, "A", day, 2)]

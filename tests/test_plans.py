@@ -20,7 +20,7 @@ def _plan(df) -> str:
 
 @pytest.mark.parametrize("run", [market.run_daily_trends, market.run_coin_aggregates,
                                  market.run_coin_aggregates_backfill, market.run_daily_quartiles,
-                                 feed.run_hourly_price_load])
+                                 market.run_coin_hour_gaps, feed.run_hourly_price_load])
 def test_market_plans_stay_on_the_jvm(spark, run):
     plan = _plan(run(spark, data_root("sf0.01")))
     assert not any(node in plan for node in PYTHON_NODES)

@@ -65,6 +65,27 @@ def hour_gaps(quotes: DataFrame) -> DataFrame:
             .select(F.to_date("ts").alias("date"), F.hour("ts").cast("int").alias("hour")))
 
 
+def coin_hour_gaps(prices: DataFrame, quotes: DataFrame) -> DataFrame:
+    """Per coin, the batch hours between its first and last row in the
+    prices fact where the feed delivered quotes but the coin has no row.
+
+    Hours the whole feed missed are left to :func:`hour_gaps`. Each coin's
+    span is exploded to its hours (the grid is as large as the fact, and a
+    coin's span is bounded by the history, not by quote volume), kept to the
+    hours the feed delivered and anti-joined with the fact on coin and
+    hour: equi-joins only, no pairing of coins with hours.
+    """
+    have = prices.select("coin_id", "symbol", hour_ts().alias("ts"))
+    spans = have.groupBy("coin_id", "symbol").agg(F.min("ts").alias("lo"), F.max("ts").alias("hi"))
+    grid = spans.select("coin_id", "symbol",
+                        F.explode(F.sequence("lo", "hi", F.expr("INTERVAL 1 HOUR"))).alias("ts"))
+    delivered = quotes.select(hour_ts().alias("ts")).distinct()
+    return (grid.join(delivered, "ts", "left_semi")
+            .join(have.select("coin_id", "ts"), ["coin_id", "ts"], "left_anti")
+            .select("coin_id", "symbol", F.to_date("ts").alias("date"),
+                    F.hour("ts").cast("int").alias("hour")))
+
+
 def hours_present(quotes: DataFrame) -> DataFrame:
     """Distinct ``(date, hour)`` pairs that have rows."""
     return quotes.select("date", "hour").distinct()

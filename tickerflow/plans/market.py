@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from tickerflow.functions.timecols import hour_ts, hours_before, with_hour_ts
 from tickerflow.operators import market, prices as P, trends
-from tickerflow.operators.maintenance import (apply_retention, complete_day, expired_hours,
-                                              hour_gaps, rotate_ranks)
+from tickerflow.operators.maintenance import (apply_retention, coin_hour_gaps, complete_day,
+                                              expired_hours, hour_gaps, rotate_ranks)
 from tickerflow.sources.tables import read_table
 
 
@@ -235,6 +235,12 @@ def run_hour_gap_audit(spark: SparkSession, root: str) -> DataFrame:
     return hour_gaps(read_table(spark, root, "hourly_quotes"))
 
 
+def run_coin_hour_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Hours inside each coin's span where the feed delivered but the coin
+    has no row in the prices fact."""
+    return coin_hour_gaps(_prices(spark, root), read_table(spark, root, "hourly_quotes"))
+
+
 def run_daily_compaction(spark: SparkSession, root: str) -> DataFrame:
     """All quotes of the latest date whose 24 hours all have rows."""
     quotes = read_table(spark, root, "hourly_quotes")
@@ -453,6 +459,15 @@ grid AS (SELECT unnest(generate_series((SELECT min(ts) FROM hours), (SELECT max(
 SELECT CAST(ts AS DATE) AS date, CAST(hour(ts) AS INTEGER) AS hour
 FROM grid WHERE ts NOT IN (SELECT ts FROM hours)"""
 
+COIN_HOUR_GAPS_SQL = PRICES_SQL + """,
+spans AS (SELECT coin_id, symbol, min(ts) AS lo, max(ts) AS hi FROM prices GROUP BY coin_id, symbol),
+grid AS (SELECT coin_id, symbol, unnest(generate_series(lo, hi, INTERVAL 1 HOUR)) AS ts FROM spans),
+delivered AS (SELECT DISTINCT CAST(date AS TIMESTAMP) + hour * INTERVAL 1 HOUR AS ts FROM hourly_quotes)
+SELECT g.coin_id, g.symbol, CAST(g.ts AS DATE) AS date, CAST(hour(g.ts) AS INTEGER) AS hour
+FROM grid AS g
+WHERE g.ts IN (SELECT ts FROM delivered)
+  AND NOT EXISTS (SELECT 1 FROM prices AS p WHERE p.coin_id = g.coin_id AND p.ts = g.ts)"""
+
 DAILY_COMPACTION_SQL = """
 WITH full_days AS (SELECT date FROM hourly_quotes GROUP BY date HAVING count(DISTINCT hour) = 24)
 SELECT * FROM hourly_quotes WHERE date = (SELECT max(date) FROM full_days)"""
