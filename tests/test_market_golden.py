@@ -172,3 +172,21 @@ def test_coin_hour_gaps(spark):
     quotes = spark.createDataFrame([(day, h) for h in (0, 1, 2, 3, 5, 5)], "date date, hour int")
     got = sorted(tuple(r) for r in coin_hour_gaps(prices, quotes).collect())
     assert got == [(1, "A", day, 1), (1, "A", day, 2)]
+
+
+def test_rank_movers(spark):
+    from tickerflow.operators.maintenance import rank_movers
+    from tickerflow.operators.prices import ts_literal
+
+    day = dt.date(2024, 1, 1)
+    # Made-up fact: the feed skipped hours 3 and 4, so hour 2 is the
+    # previous batch hour of hour 5. Coin 3 is absent at hour 2, coin 4 has
+    # no rank at hour 5.
+    prices = _prices(spark, [(1, "A", 5, 1.0, day, 2), (1, "A", 2, 1.0, day, 5),
+                             (2, "B", 2, 1.0, day, 2), (2, "B", 6, 1.0, day, 5),
+                             (3, "C", 9, 1.0, day, 5),
+                             (4, "D", 7, 1.0, day, 2), (4, "D", None, 1.0, day, 5),
+                             (5, "E", 1, 1.0, day, 1)])
+    got = sorted(tuple(r) for r in rank_movers(prices, ts_literal(dt.datetime(2024, 1, 1, 5)),
+                                                 ts_literal(dt.datetime(2024, 1, 1, 2))).collect())
+    assert got == [(1, "A", 5, 2, 3), (2, "B", 2, 6, -4), (4, "D", 7, None, None)]

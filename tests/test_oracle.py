@@ -49,6 +49,7 @@ CASES = {
     "hourly_rank_refresh": (market.run_hourly_rank_refresh, market.HOURLY_RANK_REFRESH_SQL),
     "hour_gap_audit": (market.run_hour_gap_audit, market.HOUR_GAP_AUDIT_SQL),
     "coin_hour_gaps": (market.run_coin_hour_gaps, market.COIN_HOUR_GAPS_SQL),
+    "rank_movers": (market.run_rank_movers, market.RANK_MOVERS_SQL),
     "daily_compaction": (market.run_daily_compaction, market.DAILY_COMPACTION_SQL),
     "hourly_price_load": (feed.run_hourly_price_load, feed.HOURLY_PRICE_LOAD_SQL),
     "payload_rows": (feed.run_payload_rows, feed.PAYLOAD_ROWS_SQL),

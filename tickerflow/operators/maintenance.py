@@ -23,6 +23,18 @@ def rotate_ranks(coins: DataFrame, quotes: DataFrame, as_of: Column) -> DataFram
                     F.col("rank").alias("previous_rank"), "symbol", "name"))
 
 
+def rank_movers(prices: DataFrame, as_of: Column, previous: Column) -> DataFrame:
+    """Coins with a row in the prices fact at both ``previous`` and
+    ``as_of``: their rank at each hour and ``rank_change`` (previous minus
+    current, so a climb is positive; NULL when either rank is missing)."""
+    ts = hour_ts()
+    now = prices.where(ts == as_of).select("coin_id", "symbol", "rank")
+    before = prices.where(ts == previous).select("coin_id", F.col("rank").alias("previous_rank"))
+    return (now.join(before, "coin_id")
+            .select("coin_id", "symbol", "previous_rank", "rank",
+                    (F.col("previous_rank") - F.col("rank")).alias("rank_change")))
+
+
 def retention_cutoff(as_of: Column, days: int) -> Column:
     return hours_before(as_of, 24 * days)
 

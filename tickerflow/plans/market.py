@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tickerflow.functions.timecols import hour_ts, hours_before, with_hour_ts
 from tickerflow.operators import market, prices as P, trends
 from tickerflow.operators.maintenance import (apply_retention, coin_hour_gaps, complete_day,
-                                              expired_hours, hour_gaps, rotate_ranks)
+                                              expired_hours, hour_gaps, rank_movers, rotate_ranks)
 from tickerflow.sources.tables import read_table
 
 
@@ -230,6 +230,18 @@ def run_hourly_rank_refresh(spark: SparkSession, root: str) -> DataFrame:
     return rotate_ranks(coins, P.since(quotes, latest, 0), latest)
 
 
+def run_rank_movers(spark: SparkSession, root: str) -> DataFrame:
+    """Rank of every coin at the latest batch hour against the previous
+    batch hour of the prices fact. Both hours are found by the backwards
+    search and only their days are read."""
+    quotes, coins = _inputs(spark, root)
+    as_of = P.find_latest_listed_hour(quotes, coins)
+    earlier = quotes.where((F.col("date") <= F.to_date(as_of)) & (hour_ts() < as_of))
+    previous = P.find_latest_listed_hour(earlier, coins)
+    days = quotes.where((F.col("date") == F.to_date(as_of)) | (F.col("date") == F.to_date(previous)))
+    return rank_movers(P.canonical_prices(days, coins), as_of, previous)
+
+
 def run_hour_gap_audit(spark: SparkSession, root: str) -> DataFrame:
     """Batch hours without any quote between the first and last one."""
     return hour_gaps(read_table(spark, root, "hourly_quotes"))
@@ -468,6 +480,12 @@ FROM grid AS g
 WHERE g.ts IN (SELECT ts FROM delivered)
   AND NOT EXISTS (SELECT 1 FROM prices AS p WHERE p.coin_id = g.coin_id AND p.ts = g.ts)"""
 
+RANK_MOVERS_SQL = PRICES_SQL + """,
+prev_hour AS (SELECT max(p.ts) AS t FROM prices AS p, anchor_hour WHERE p.ts < anchor_hour.t)
+SELECT n.coin_id, n.symbol, b.rank AS previous_rank, n.rank, b.rank - n.rank AS rank_change
+FROM prices AS n, anchor_hour, prices AS b, prev_hour
+WHERE n.ts = anchor_hour.t AND b.ts = prev_hour.t AND b.coin_id = n.coin_id"""
+
 DAILY_COMPACTION_SQL = """
 WITH full_days AS (SELECT date FROM hourly_quotes GROUP BY date HAVING count(DISTINCT hour) = 24)
 SELECT * FROM hourly_quotes WHERE date = (SELECT max(date) FROM full_days)"""
