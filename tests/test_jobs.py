@@ -88,3 +88,20 @@ def test_daily_refresh_keeps_summaries_and_matches_a_full_recompute(spark):
     assert result and result == expected
     rerun = _rows(jobs.daily_market_refresh(spark, quotes, coins, warehouse, late))
     assert rerun == expected
+
+
+def test_stored_articles_equal_computed_and_are_laid_out_by_source_date_hour(spark):
+    import os
+
+    from tickerflow.plans import news
+    from tickerflow.session import local_path
+
+    root = data_root("odd")
+    stored = jobs.run_article_extract_stored(spark, root)
+    assert _rows(stored) == _rows(news.run_article_extract(spark, root))
+    assert stored.where(F.col("error").isNotNull()).count() > 0
+    files = [f for f in stored.inputFiles() if f.endswith(".parquet")]
+    assert files
+    for f in files:
+        parts = local_path(f).split(os.sep)
+        assert [p.split("=")[0] for p in parts[-4:-1]] == ["source", "date", "hour"], f

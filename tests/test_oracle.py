@@ -65,6 +65,12 @@ CASES = {
     "longest_line": (news.run_longest_line, news.LONGEST_LINE_SQL),
     "news_ledger_update": (news.run_news_ledger_update, news.NEWS_LEDGER_UPDATE_SQL),
     "ledger_coverage": (news.run_ledger_coverage, news.LEDGER_COVERAGE_SQL),
+    "coin_aggregates_stored": (jobs.run_coin_aggregates_refresh, market.COIN_AGGREGATES_SQL),
+    "daily_trends_stored": (jobs.run_daily_trends_refresh, market.DAILY_TRENDS_SQL),
+    "hourly_rank_refresh_stored": (jobs.run_hourly_rank_refresh_stored, market.HOURLY_RANK_REFRESH_SQL),
+    "daily_compaction_stored": (jobs.run_daily_compaction_stored, market.DAILY_COMPACTION_SQL),
+    "hourly_price_load_stored": (jobs.run_hourly_price_load_stored, feed.HOURLY_PRICE_LOAD_SQL),
+    "news_ledger_update_stored": (jobs.run_news_ledger_update_stored, news.NEWS_LEDGER_UPDATE_SQL),
 }
 
 SCALES = ["sf0.01", "odd"]

@@ -68,6 +68,35 @@ def load_quote_history(quotes: DataFrame, coins: DataFrame, warehouse: str) -> N
     write_partitioned(P.canonical_prices(quotes, coins), _p(warehouse, "prices"))
 
 
+def load_payloads(payloads: DataFrame, coins: DataFrame, warehouse: str) -> None:
+    """Quarantine unloadable responses with a reason and write the rest into
+    the prices fact by date and hour; reloading an hour replaces it."""
+    bad = (PL.quarantine(payloads).withColumn("date", F.to_date("batch_ts"))
+           .withColumn("hour", F.hour("batch_ts").cast("int")))
+    write_partitioned(bad, _p(warehouse, "quarantine", "payloads"))
+    write_partitioned(PL.load_prices(payloads, coins), _p(warehouse, "prices"))
+
+
+def publish_aggregates(spark: SparkSession, aggregates: DataFrame, warehouse: str) -> DataFrame:
+    """Replace the aggregates table with ``aggregates`` (which carry their
+    ``as_of``) in one committed version, export them under their hour, and
+    return the committed table."""
+    aggregates = materialize(aggregates)
+    replace_table(aggregates.drop("as_of"), _p(warehouse, "coin_aggregates"))
+    export_snapshot_at(aggregates, _p(warehouse, "exports", "coin_aggregates"))
+    return read_current(spark, _p(warehouse, "coin_aggregates"))
+
+
+def publish_trends(spark: SparkSession, result: DataFrame, warehouse: str, date) -> DataFrame:
+    """Replace the trends table with ``result`` in one committed version,
+    export it under ``date``, and return the committed table."""
+    result = materialize(result)
+    replace_table(result, _p(warehouse, "daily_trends"))
+    stamped = result.withColumn("as_of", F.lit(date).cast("date").cast("timestamp_ntz"))
+    export_snapshot_at(stamped, _p(warehouse, "exports", "daily_trends"))
+    return read_current(spark, _p(warehouse, "daily_trends"))
+
+
 def hourly_market_refresh(spark: SparkSession, payloads: DataFrame, coins: DataFrame,
                           warehouse: str, retention_days: int = RETENTION_DAYS) -> DataFrame:
     """The hourly job, for the hours present in ``payloads``.
@@ -78,10 +107,7 @@ def hourly_market_refresh(spark: SparkSession, payloads: DataFrame, coins: DataF
     table and export the snapshot, and only then apply retention, so the
     month anchor is never expired before the aggregates that need it.
     """
-    bad = (PL.quarantine(payloads).withColumn("date", F.to_date("batch_ts"))
-           .withColumn("hour", F.hour("batch_ts").cast("int")))
-    write_partitioned(bad, _p(warehouse, "quarantine", "payloads"))
-    write_partitioned(PL.load_prices(payloads, coins), _p(warehouse, "prices"))
+    load_payloads(payloads, coins, warehouse)
 
     records = PL.stamp_batch(PL.loadable_records(payloads))
     latest = P.resolve_hour(P.latest_hour(records), records)
@@ -90,10 +116,8 @@ def hourly_market_refresh(spark: SparkSession, payloads: DataFrame, coins: DataF
     prices = read_prices(spark, warehouse)
     as_of = P.resolve_hour(P.latest_hour(prices), prices)
     recent = P.since(prices, as_of, 24 * 30)
-    aggregates = market.coin_aggregates(recent, as_of).withColumn("as_of", as_of)
-    aggregates = materialize(aggregates)
-    replace_table(aggregates.drop("as_of"), _p(warehouse, "coin_aggregates"))
-    export_snapshot_at(aggregates, _p(warehouse, "exports", "coin_aggregates"))
+    publish_aggregates(spark, market.coin_aggregates(recent, as_of).withColumn("as_of", as_of),
+                       warehouse)
 
     cutoff = spark.range(1).select(retention_cutoff(as_of, retention_days).alias("cutoff"))
     cutoff.write.mode("append").parquet(_p(warehouse, "retention"))
@@ -149,11 +173,7 @@ def daily_market_refresh(spark: SparkSession, quotes: DataFrame, coins: DataFram
     write_partitioned(day, _p(warehouse, "daily_quotes"), by=("date",))
 
     summary = refresh_daily_summaries(spark, quotes, coins, warehouse, date)
-    result = materialize(trends.trends_from_summary(summary))
-    replace_table(result, _p(warehouse, "daily_trends"))
-    stamped = result.withColumn("as_of", F.lit(date).cast("date").cast("timestamp_ntz"))
-    export_snapshot_at(stamped, _p(warehouse, "exports", "daily_trends"))
-    return read_current(spark, _p(warehouse, "daily_trends"))
+    return publish_trends(spark, trends.trends_from_summary(summary), warehouse, date)
 
 
 def news_harvest(spark: SparkSession, sources: DataFrame, pages: DataFrame,
@@ -216,3 +236,96 @@ def run_news_harvest(spark: SparkSession, root: str) -> DataFrame:
     return news_harvest(spark, read_table(spark, root, "news_sources"),
                         read_table(spark, root, "web_pages"),
                         read_table(spark, root, "scrape_ledger"), warehouse)
+
+
+# --- single steps with their storage effects, over a folder of tables ------
+#
+# Each writes into a fresh warehouse and returns what it reads back, so the
+# result is the stored table, not just the computed one.
+
+def run_hourly_price_load_stored(spark: SparkSession, root: str) -> DataFrame:
+    """Quarantine and load the landed responses into the prices fact by
+    date and hour; returns the stored prices."""
+    warehouse = scratch_dir(spark, "warehouse")
+    load_payloads(read_table(spark, root, "price_payloads"), read_table(spark, root, "coin_listing"),
+                  warehouse)
+    return spark.read.schema(schemas.PRICES).parquet(_p(warehouse, "prices")).select(*P.PRICE_COLUMNS)
+
+
+def run_hourly_rank_refresh_stored(spark: SparkSession, root: str) -> DataFrame:
+    """Write the rank-rotated coin listing as a new committed version, never
+    over the listing being read; returns the committed listing."""
+    warehouse = scratch_dir(spark, "warehouse")
+    quotes, coins = read_table(spark, root, "hourly_quotes"), read_table(spark, root, "coin_listing")
+    latest = P.resolve_hour(P.latest_hour(quotes), quotes)
+    replace_table(rotate_ranks(coins, P.since(quotes, latest, 0), latest), _p(warehouse, "coin_listing"))
+    return read_current(spark, _p(warehouse, "coin_listing"))
+
+
+def run_coin_aggregates_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """Coin aggregates at the latest hour: replace the aggregates table and
+    export under the hour; returns the committed table."""
+    warehouse = scratch_dir(spark, "warehouse")
+    quotes, coins = read_table(spark, root, "hourly_quotes"), read_table(spark, root, "coin_listing")
+    as_of = P.find_latest_listed_hour(quotes, coins)
+    prices = P.canonical_prices(P.since(quotes, as_of, 24 * 30), coins)
+    return publish_aggregates(spark, market.coin_aggregates(prices, as_of).withColumn("as_of", as_of),
+                              warehouse)
+
+
+def run_daily_trends_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """Daily trends over the whole history: replace the trends table and
+    export under the latest trend date; returns the committed table."""
+    warehouse = scratch_dir(spark, "warehouse")
+    quotes, coins = read_table(spark, root, "hourly_quotes"), read_table(spark, root, "coin_listing")
+    result = materialize(trends.daily_trends(P.canonical_prices(quotes, coins)))
+    latest = result.agg(F.max("date").alias("d")).first()["d"]
+    return publish_trends(spark, result, warehouse, latest)
+
+
+def run_daily_compaction_stored(spark: SparkSession, root: str) -> DataFrame:
+    """Compact the latest day with all 24 hours into one dataset (a day with
+    a missing hour is refused, naming the hours); returns the stored day."""
+    warehouse = scratch_dir(spark, "warehouse")
+    quotes = read_table(spark, root, "hourly_quotes")
+    names = [f.name for f in schemas.QUOTES.fields]
+    date = quotes.select(complete_day(quotes).alias("d")).first()["d"]
+    if date is None:
+        return quotes.where(F.lit(False)).select(*names)
+    write_partitioned(compact_day(quotes, date), _p(warehouse, "daily_quotes"), by=("date",))
+    stored = spark.read.schema(schemas.QUOTES).parquet(_p(warehouse, "daily_quotes"))
+    return stored.where(F.col("date") == F.lit(date)).select(*names)
+
+
+def store_articles(spark: SparkSession, articles: DataFrame, warehouse: str) -> DataFrame:
+    """Append articles by source, date and hour (failed fetches kept with
+    their error); returns the stored articles."""
+    path = _p(warehouse, "articles")
+    append_partitioned(materialize(articles), path, by=("source", "date", "hour"))
+    return (spark.read.schema(schemas.ARTICLES).parquet(path)
+            .select(*[f.name for f in schemas.ARTICLES.fields]))
+
+
+def run_article_extract_stored(spark: SparkSession, root: str) -> DataFrame:
+    """Cleaned text of every stored article fetch, written by source, date
+    and hour; returns the stored articles."""
+    warehouse = scratch_dir(spark, "warehouse")
+    sources = read_table(spark, root, "news_sources")
+    articles = N.extract_articles(N.article_fetches(read_table(spark, root, "web_pages"), sources),
+                                  sources)
+    return store_articles(spark, articles, warehouse)
+
+
+def run_news_ledger_update_stored(spark: SparkSession, root: str) -> DataFrame:
+    """Write the article fetches first, then append the successfully fetched
+    URLs the ledger lacks; returns the stored ledger."""
+    warehouse = scratch_dir(spark, "warehouse")
+    sources = read_table(spark, root, "news_sources")
+    ledger_path = _p(warehouse, "scrape_ledger")
+    read_table(spark, root, "scrape_ledger").select("url", "scrape_time").write.parquet(ledger_path)
+    current = spark.read.schema(schemas.LEDGER).parquet(ledger_path)
+    articles = N.extract_articles(N.article_fetches(read_table(spark, root, "web_pages"), sources),
+                                  sources)
+    stored = store_articles(spark, articles, warehouse)
+    append_rows(materialize(N.ledger_additions_from_articles(stored, current)), ledger_path)
+    return spark.read.schema(schemas.LEDGER).parquet(ledger_path).select("url", "scrape_time")
