@@ -71,6 +71,7 @@ CASES = {
     "daily_compaction_stored": (jobs.run_daily_compaction_stored, market.DAILY_COMPACTION_SQL),
     "hourly_price_load_stored": (jobs.run_hourly_price_load_stored, feed.HOURLY_PRICE_LOAD_SQL),
     "news_ledger_update_stored": (jobs.run_news_ledger_update_stored, news.NEWS_LEDGER_UPDATE_SQL),
+    "price_retention_stored": (jobs.run_price_retention_stored, market.RETENTION_SQL),
 }
 
 SCALES = ["sf0.01", "odd"]

@@ -29,10 +29,10 @@ from pyspark.sql import functions as F
 from tickerflow import schemas
 from tickerflow.functions.timecols import hour_ts
 from tickerflow.operators import market, news as N, payloads as PL, prices as P, trends
-from tickerflow.operators.maintenance import (complete_day, compact_day, expired_hours,
-                                              retention_cutoff, rotate_ranks)
+from tickerflow.operators.maintenance import (apply_retention, complete_day, compact_day,
+                                              expired_hours, retention_cutoff, rotate_ranks)
 from tickerflow.session import materialize, scratch_dir
-from tickerflow.sources.files import append_partitioned, write_partitioned
+from tickerflow.sources.files import append_partitioned, clustered_for_write, write_partitioned
 from tickerflow.sources.tables import read_table
 from tickerflow.sources.tables_rw import (append_rows, export_snapshot_at, read_current,
                                           replace_table)
@@ -329,3 +329,30 @@ def run_news_ledger_update_stored(spark: SparkSession, root: str) -> DataFrame:
     stored = store_articles(spark, articles, warehouse)
     append_rows(materialize(N.ledger_additions_from_articles(stored, current)), ledger_path)
     return spark.read.schema(schemas.LEDGER).parquet(ledger_path).select("url", "scrape_time")
+
+
+def run_price_retention_stored(spark: SparkSession, root: str,
+                               retention_days: int = RETENTION_DAYS) -> DataFrame:
+    """Retention on a prices fact this run builds: load the fact by date and
+    hour, publish the aggregates of its latest hour first (they need the
+    month anchor), then drop the expired date and hour partitions; returns
+    the stored prices.
+
+    The partitions are dropped by rewriting the fact, which this run
+    created, from a checkpointed copy of the retained rows. A long-lived
+    fact written by earlier runs is not rewritten: the hourly job records
+    the cutoff and :func:`expired_partitions` lists the folders instead.
+    """
+    warehouse = scratch_dir(spark, "warehouse")
+    path = _p(warehouse, "prices")
+    load_quote_history(read_table(spark, root, "hourly_quotes"),
+                       read_table(spark, root, "coin_listing"), warehouse)
+    prices = spark.read.schema(schemas.PRICES).parquet(path).select(*P.PRICE_COLUMNS)
+    as_of = P.resolve_hour(P.latest_hour(prices), prices)
+    recent = P.since(prices, as_of, 24 * 30)
+    publish_aggregates(spark, market.coin_aggregates(recent, as_of).withColumn("as_of", as_of),
+                       warehouse)
+    kept = materialize(apply_retention(prices, as_of, retention_days))
+    (clustered_for_write(kept, ("date", "hour")).write.mode("overwrite")
+     .option("partitionOverwriteMode", "static").partitionBy("date", "hour").parquet(path))
+    return spark.read.schema(schemas.PRICES).parquet(path).select(*P.PRICE_COLUMNS)
