@@ -71,6 +71,8 @@ def test_latest_hour_search_equals_full_scan(spark, scale):
     coins = read_table(spark, data_root(scale), "coin_listing")
     found = spark.range(1).select(P.find_latest_listed_hour(quotes, coins)).first()[0]
     assert found == _full_scan_latest(quotes, coins)
+    any_hour = spark.range(1).select(P.find_latest_hour(quotes)).first()[0]
+    assert any_hour == spark.range(1).select(P.latest_hour(quotes)).first()[0]
 
 
 def test_latest_hour_search_walks_back_past_unlisted_days(spark):
@@ -86,6 +88,7 @@ def test_latest_hour_search_walks_back_past_unlisted_days(spark):
     coins = spark.createDataFrame([(1, "AAA")], "coin_id long, symbol string")
     found = spark.range(1).select(P.find_latest_listed_hour(quotes, coins)).first()[0]
     assert found == dt.datetime(2024, 1, 1, 7) == _full_scan_latest(quotes, coins)
+    assert spark.range(1).select(P.find_latest_hour(quotes)).first()[0] == dt.datetime(2024, 1, 12, 1)
     none = spark.createDataFrame([(2, "QQQ")], "coin_id long, symbol string")
     assert spark.range(1).select(P.find_latest_listed_hour(quotes, none)).first()[0] is None
     empty = quotes.where("false")

@@ -111,13 +111,19 @@ def latest_listed_hour(quotes: DataFrame, coins: DataFrame) -> Column:
 
 def find_latest_listed_hour(quotes: DataFrame, coins: DataFrame) -> Column:
     """:func:`latest_listed_hour` resolved to a literal without reading the
-    whole history.
+    whole history (see :func:`find_latest_hour`)."""
+    return find_latest_hour(quotes, coins)
+
+
+def find_latest_hour(quotes: DataFrame, coins: DataFrame | None = None) -> Column:
+    """The latest batch hour of ``quotes`` (of those keying to ``coins``
+    when given) as a literal, without reading the whole history.
 
     The newest day is searched first, then spans twice as long each time,
-    each step reading only the days not yet seen, until a listed quote turns
-    up or the first day is passed. An hourly run over a date-partitioned
-    history thus reads about one day; the search never reads more than
-    twice the days it needs, and the answer is the same as over all rows.
+    each step reading only the days not yet seen, until a quote turns up or
+    the first day is passed. An hourly run over a date-partitioned history
+    thus reads about one day; the search never reads more than twice the
+    days it needs, and the answer is the same as over all rows.
     """
     from datetime import timedelta
 
@@ -128,10 +134,13 @@ def find_latest_listed_hour(quotes: DataFrame, coins: DataFrame) -> Column:
     span, stop = 1, None
     while True:
         start = upper - timedelta(days=span - 1)
-        part = quotes.select("symbol", "date", "hour").where(F.col("date") >= F.lit(start))
+        cols = ["date", "hour"] if coins is None else ["symbol", "date", "hour"]
+        part = quotes.select(*cols).where(F.col("date") >= F.lit(start))
         if stop is not None:
             part = part.where(F.col("date") < F.lit(stop))
-        found = listed_prices(part, coins).agg(F.max(hour_ts()).alias("v")).first()["v"]
+        if coins is not None:
+            part = listed_prices(part, coins)
+        found = part.agg(F.max(hour_ts()).alias("v")).first()["v"]
         if found is not None or start <= first:
             return ts_literal(found)
         stop, span = start, span * 2

@@ -257,7 +257,7 @@ def run_hourly_rank_refresh_stored(spark: SparkSession, root: str) -> DataFrame:
     over the listing being read; returns the committed listing."""
     warehouse = scratch_dir(spark, "warehouse")
     quotes, coins = read_table(spark, root, "hourly_quotes"), read_table(spark, root, "coin_listing")
-    latest = P.resolve_hour(P.latest_hour(quotes), quotes)
+    latest = P.find_latest_hour(quotes)
     replace_table(rotate_ranks(coins, P.since(quotes, latest, 0), latest), _p(warehouse, "coin_listing"))
     return read_current(spark, _p(warehouse, "coin_listing"))
 

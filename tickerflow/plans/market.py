@@ -226,7 +226,7 @@ def run_expired_partitions(spark: SparkSession, root: str, days: int = 31) -> Da
 def run_hourly_rank_refresh(spark: SparkSession, root: str) -> DataFrame:
     """The coin listing with ranks rotated by the latest hour's quotes."""
     quotes, coins = _inputs(spark, root)
-    latest = P.resolve_hour(P.latest_hour(quotes), quotes)
+    latest = P.find_latest_hour(quotes)
     return rotate_ranks(coins, P.since(quotes, latest, 0), latest)
 
 
