@@ -143,3 +143,22 @@ def test_export_snapshot_replaces_same_snapshot(spark, folder):
     back = read_snapshots(spark, path)
     assert back.columns == ["coin_id", "day_change", "snapshot_date", "snapshot_hour"]
     assert back.count() == 2
+
+
+def test_partitioned_write_splits_a_hot_value_over_tasks(spark, folder):
+    # A third of the rows share one hour; the others spread over four hours.
+    rows = spark.range(120_000).select(
+        F.lit(dt.date(2024, 1, 1)).alias("date"),
+        F.when(F.col("id") % 3 == 0, F.lit(0)).otherwise(F.col("id") % 4 + 1).cast("int").alias("hour"),
+        F.col("id"), F.sha2(F.col("id").cast("string"), 256).alias("pad"))
+    clustered = FS.clustered_for_write(rows, ("date", "hour"))
+    assert "REBALANCE_PARTITIONS_BY_COL" in clustered._jdf.queryExecution().executedPlan().toString()
+    previous = spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "256k")
+    try:
+        FS.write_partitioned(rows, f"{folder}/t")
+    finally:
+        spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", previous)
+    hot = f"{folder}/t/date=2024-01-01/hour=0"
+    assert len([f for f in os.listdir(hot) if f.endswith(".parquet")]) > 1
+    assert spark.read.parquet(f"{folder}/t").count() == 120_000
