@@ -105,3 +105,26 @@ def test_stored_articles_equal_computed_and_are_laid_out_by_source_date_hour(spa
     for f in files:
         parts = local_path(f).split(os.sep)
         assert [p.split("=")[0] for p in parts[-4:-1]] == ["source", "date", "hour"], f
+
+
+def test_news_harvest_retry_after_articles_stored_records_them(spark):
+    from tickerflow.operators import news as N
+    from tickerflow.sources.files import append_partitioned
+
+    root = data_root("odd")
+    sources, pages = read_table(spark, root, "news_sources"), read_table(spark, root, "web_pages")
+    ledger = read_table(spark, root, "scrape_ledger")
+    done = tempfile.mkdtemp(prefix="tickerflow-news-done-")
+    articles_done = _rows(jobs.news_harvest(spark, sources, pages, ledger, done))
+    ledger_done = _rows(spark.read.parquet(f"{done}/scrape_ledger"))
+
+    # The state a failure between the two writes leaves: articles stored,
+    # ledger not yet extended.
+    broken = tempfile.mkdtemp(prefix="tickerflow-news-broken-")
+    ledger.select("url", "scrape_time").write.parquet(f"{broken}/scrape_ledger")
+    new_links = N.discover_new_links(sources, pages, ledger).select("url").distinct()
+    fetched = N.extract_articles(pages.join(new_links, "url", "left_semi"), sources)
+    append_partitioned(fetched, f"{broken}/articles", by=("source", "date", "hour"))
+
+    assert _rows(jobs.news_harvest(spark, sources, pages, ledger, broken)) == articles_done
+    assert _rows(spark.read.parquet(f"{broken}/scrape_ledger")) == ledger_done

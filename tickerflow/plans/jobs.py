@@ -183,23 +183,30 @@ def news_harvest(spark: SparkSession, sources: DataFrame, pages: DataFrame,
     appended by source, date and hour, then the ledger extended with the
     successfully fetched URLs. Articles are keyed by fetch: a fetch already
     stored is not written again, so a rerun (or a retry after a failure
-    between the two writes) adds nothing."""
+    between the two writes) adds nothing. Stored articles are read only
+    through the source, date and hour partitions of this run's fetches."""
     ledger_path = _p(warehouse, "scrape_ledger")
     if not _exists(spark, ledger_path):
         ledger.select("url", "scrape_time").write.mode("errorifexists").parquet(ledger_path)
     current = spark.read.schema(schemas.LEDGER).parquet(ledger_path)
 
     new_links = N.discover_new_links(sources, pages, current).select("url").distinct()
-    fetches = pages.join(new_links, "url", "left_semi")
+    fetches = materialize(pages.join(new_links, "url", "left_semi"))
+    # Articles of these fetches can only sit in the partitions of their fetch
+    # times, so stored articles are read through those partitions alone.
+    touched = fetches.select("source", F.to_date("fetched_at").alias("date"),
+                             F.hour("fetched_at").cast("int").alias("hour")).distinct()
     articles = N.extract_articles(fetches, sources)
     articles_path = _p(warehouse, "articles")
     if _exists(spark, articles_path):
-        stored_ids = spark.read.schema(schemas.ARTICLES).parquet(articles_path).select("page_id")
+        stored_ids = (spark.read.schema(schemas.ARTICLES).parquet(articles_path)
+                      .join(touched, ["source", "date", "hour"], "left_semi").select("page_id"))
         articles = articles.join(stored_ids, "page_id", "left_anti")
     append_partitioned(materialize(articles), articles_path, by=("source", "date", "hour"))
 
     stored = spark.read.schema(schemas.ARTICLES).parquet(articles_path)
-    additions = materialize(N.ledger_additions_from_articles(stored, current))
+    candidates = stored.join(touched, ["source", "date", "hour"], "left_semi")
+    additions = materialize(N.ledger_additions_from_articles(candidates, current))
     append_rows(additions, ledger_path)
     return stored
 
