@@ -126,8 +126,9 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, folds: int = 5, held_out: i
     share = lambda bound, of: F.pmod(F.xxhash64(F.lit("sample"), "doc_id"), F.lit(1 << 20)) < int(
         min(1.0, bound / max(of, 1)) * (1 << 20))
     texts = docs.select("doc_id", "text")
-    positive = texts.join(known.where((F.col("toxic") == 1) & share(MAX_POSITIVE, n_toxic)).select("doc_id"),
-                          "doc_id", "left_semi").withColumn("positive", F.lit(True))
+    # About MAX_POSITIVE ids whatever the corpus, so the texts stay where they are.
+    confirmed = F.broadcast(known.where((F.col("toxic") == 1) & share(MAX_POSITIVE, n_toxic)).select("doc_id"))
+    positive = texts.join(confirmed, "doc_id", "left_semi").withColumn("positive", F.lit(True))
     unlabelled = texts.where(~in_fold(F.col("doc_id"), folds, held_out)
                              & share(MAX_UNLABELLED, n_docs)).withColumn("positive", F.lit(False))
     rows = positive.union(unlabelled).mapInArrow(_sampled_words, "positive boolean, words binary").toArrow()
