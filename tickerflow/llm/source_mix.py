@@ -120,6 +120,25 @@ def mix_documents(docs: DataFrame) -> DataFrame:
     return served_words(docs.select("doc_id", "source", word_count(F.col("text")).alias("size")))
 
 
+def draw_mixture(docs: DataFrame) -> DataFrame:
+    """The mixed corpus itself, with the columns of ``docs`` (doc_id, text and source among them).
+
+    A document taken twice appears twice, one taken in part ends at its last
+    taken word, and one of which nothing is taken is left out.
+    """
+    size = word_count(F.col("text"))
+    served = served_words(docs.select("doc_id", "source", size.alias("size"), F.struct("*").alias("row")))
+    copies = (served.where(F.col("taken") > 0)
+              .withColumn("copy", F.explode(F.sequence(F.lit(0), F.floor((F.col("taken") - 1) / F.col("size")))))
+              .withColumn("words", F.least(F.col("size"), F.col("taken") - F.col("copy") * F.col("size")).cast("int")))
+    text = F.col("row.text")
+    part = F.array_join(F.slice(F.split(F.regexp_replace(text, r"^[\x20\x09-\x0D]+", ""), r"[\x20\x09-\x0D]+"),
+                                F.lit(1), F.col("words")), " ")
+    return copies.select(*[
+        F.when(F.col("words") < F.col("size"), part).otherwise(text).alias("text") if name == "text"
+        else F.col("row")[name].alias(name) for name in docs.columns])
+
+
 def run_source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Words that each document gives to a mix of 150% of the corpus."""
     mixed = mix_documents(spark.read.parquet(f"{sf_dir}/documents.parquet"))
