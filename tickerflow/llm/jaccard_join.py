@@ -18,9 +18,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickerflow.llm.anchors import whole_groups
 from tickerflow.llm.components import connected_components
 from tickerflow.llm.text_arrays import mix, text_chunks, text_column, window_hashes, word_hashes, words
 from tickerflow.session import materialize, scratch_dir
@@ -31,8 +32,8 @@ PERCENT = 80
 TILE_GROUPS = 40
 HASHES_PER_TILE = 4
 SIGNATURE_WORDS = 16
-#: Passes in which each document only tries its most promising partner.
-SPARING_PASSES = 3
+#: Rows of one tile that are compared in one piece; larger tiles are split.
+TILE_ROWS = 8192
 
 _draw = np.random.default_rng(11)
 _MULTIPLIERS = _draw.integers(1, 1 << 63, TILE_GROUPS * HASHES_PER_TILE, np.uint64) * np.uint64(2) + np.uint64(1)
@@ -111,13 +112,52 @@ def _exact_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                          ["a", "b", "linked"])
 
 
-def _may_link(size_a: Column, size_b: Column, marks_a: Column, marks_b: Column) -> Column:
-    """Whether sizes and differing bits leave room for the needed overlap."""
-    differ = F.aggregate(F.zip_with(marks_a, marks_b, lambda x, y: F.bit_count(x.bitwiseXOR(y))),
-                         F.lit(0), lambda total, n: total + n)
-    # overlap <= (a + b - differ) / 2 and union = a + b - overlap
-    return ((100 * F.least(size_a, size_b) >= PERCENT * F.greatest(size_a, size_b))
-            & (100 * (size_a + size_b - differ) >= PERCENT * (size_a + size_b + differ)))
+def pairs_in_tile(sizes: np.ndarray, marks: np.ndarray, groups: np.ndarray, best_only: bool) -> tuple[np.ndarray, np.ndarray]:
+    """Rows of one tile whose sets may link, of different groups, as two arrays of row numbers.
+
+    Rows are taken by size, so each meets only those that are not too large for
+    it. With ``best_only`` a row names just the partner that differs in the
+    fewest bits.
+    """
+    order = np.argsort(sizes, kind="stable")
+    sizes, marks, groups = sizes[order], marks[order], groups[order]
+    left, right = [], []
+    for lo in range(0, len(order), 256):
+        hi = min(lo + 256, len(order))
+        end = int(np.searchsorted(sizes, 100 * sizes[hi - 1] // PERCENT, "right"))
+        differ = np.zeros((hi - lo, end - lo), np.int64)
+        for word in range(marks.shape[1]):
+            differ += np.bitwise_count(marks[lo:hi, word, None] ^ marks[lo:end, word])
+        both = sizes[lo:hi, None] + sizes[lo:end]
+        # overlap <= (both - differ) / 2 and union = both - overlap
+        fits = ((100 * (both - differ) >= PERCENT * (both + differ)) & (groups[lo:hi, None] != groups[lo:end])
+                & (100 * sizes[lo:hi, None] >= PERCENT * sizes[lo:end]) & (np.arange(end - lo) > np.arange(hi - lo)[:, None]))
+        if best_only:
+            best = np.where(fits, differ, np.iinfo(np.int64).max).argmin(axis=1)
+            i = np.flatnonzero(fits[np.arange(hi - lo), best])
+            j = best[i]
+        else:
+            i, j = np.nonzero(fits)
+        left.append(order[lo + i])
+        right.append(order[lo + j])
+    return np.concatenate(left), np.concatenate(right)
+
+
+def _tile_pairs(best_only: bool):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in whole_groups(batches, ["tile", "low", "high"]):
+            keys = np.column_stack([rows.column(c).to_numpy() for c in ("tile", "low", "high")])
+            cuts = [0, *(np.flatnonzero((keys[1:] != keys[:-1]).any(axis=1)) + 1).tolist(), len(keys)]
+            ids, sizes, groups = (rows.column(c).to_numpy() for c in ("doc_id", "n_shingles", "component"))
+            marks = np.concatenate([c.flatten().to_numpy() for c in rows.column("marks").chunks])
+            marks = marks.view(np.uint64).reshape(-1, SIGNATURE_WORDS)
+            found = [[lo + side for side in pairs_in_tile(sizes[lo:hi], marks[lo:hi], groups[lo:hi], best_only)]
+                     for lo, hi in zip(cuts[:-1], cuts[1:]) if hi - lo > 1]
+            if found:
+                i, j = (ids[np.concatenate(side)] for side in zip(*found))
+                pairs = np.unique(np.column_stack([np.maximum(i, j), np.minimum(i, j)]), axis=0)
+                yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["a", "b"])
+    return run
 
 
 def near_copies(docs: DataFrame) -> DataFrame:
@@ -151,9 +191,6 @@ def near_copies(docs: DataFrame) -> DataFrame:
         _sorted_arrays, "doc_id long, grams binary").write.parquet(suspects)
     arrays = spark.read.parquet(suspects)
 
-    def side(table: DataFrame, name: str) -> DataFrame:
-        return table.select(F.col("doc_id").alias(name), *[F.col(c).alias(f"{c}_{name}") for c in table.columns[1:]])
-
     def verified(pairs: DataFrame) -> DataFrame:
         """Every pair with whether its sets link."""
         left = arrays.select(F.col("doc_id").alias("a"), F.col("grams").alias("left_grams"))
@@ -162,33 +199,26 @@ def near_copies(docs: DataFrame) -> DataFrame:
                            .select("a", "b", "left_grams", "right_grams")
                            .mapInArrow(_exact_links, "a long, b long, linked boolean"))
 
-    bound = _may_link(*(F.col(f"{c}_{s}") for c in ("n_shingles", "marks") for s in ("a", "b")))
     # First every document against the least one of its tiles.
-    stars = (members.where("doc_id > pivot").groupBy("doc_id").agg(F.min("pivot").alias("b"))
-             .select(F.col("doc_id").alias("a"), "b"))
-    checked = verified(stars.join(side(marks, "a"), "a").join(side(marks, "b"), "b").where(bound))
+    checked = verified(members.where("doc_id > pivot").groupBy("doc_id").agg(F.min("pivot").alias("b"))
+                       .select(F.col("doc_id").alias("a"), "b"))
     links = checked.where("linked").select("a", "b")
-    passes = 0
-    while True:
-        # Then only tiles whose members are not all connected yet.
-        groups = connected_components(links)
-        placed = (members.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+    # Then, in tiles whose members are not all connected yet, each document's likeliest partner, then all pairs.
+    for best_only in (True, False):
+        groups = connected_components(links).withColumnRenamed("node", "doc_id")
+        placed = (members.join(groups, "doc_id", "left")
                   .select("tile", "doc_id", F.coalesce("component", "doc_id").alias("component")))
-        open_tiles = placed.groupBy("tile").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-        open_rows = materialize(placed.join(open_tiles.select("tile"), "tile", "left_semi")
-                                .join(marks, "doc_id"))
-        a, b = (open_rows.select("tile", *[F.col(c).alias(f"{c}_{s}") for c in open_rows.columns if c != "tile"])
-                for s in ("a", "b"))
-        pairs = (a.join(b, "tile").where((F.col("doc_id_a") > F.col("doc_id_b"))
-                                         & (F.col("component_a") != F.col("component_b")) & bound)
-                 .select(F.col("doc_id_a").alias("a"), F.col("doc_id_b").alias("b"), "component_a", "component_b").distinct()
-                 .join(checked, ["a", "b"], "left_anti"))
-        passes += 1
-        if passes <= SPARING_PASSES:
-            pairs = pairs.groupBy("a", "component_b").agg(F.min("b").alias("b"))
-        found = verified(pairs)
-        if found.isEmpty():
-            break
+        open_tiles = (placed.groupBy("tile").agg(F.min("component").alias("least"), F.max("component").alias("most"),
+                                                 F.ceil(F.count("*") / TILE_ROWS).cast("int").alias("parts"))
+                      .where("least < most").select("tile", "parts"))
+        pairs = (placed.join(open_tiles, "tile").join(marks, "doc_id")
+                 .withColumn("part", F.pmod(F.xxhash64("doc_id"), "parts").cast("int"))
+                 .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+                 .select("tile", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"),
+                         "doc_id", "component", "n_shingles", "marks")
+                 .repartition("tile", "low", "high").sortWithinPartitions("tile", "low", "high")
+                 .mapInArrow(_tile_pairs(best_only), "a long, b long").distinct())
+        found = verified(pairs.join(checked, ["a", "b"], "left_anti"))
         checked = checked.union(found)
         links = links.union(found.where("linked").select("a", "b"))
     reached = connected_components(links.union(same_set))
