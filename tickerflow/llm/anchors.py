@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickerflow.llm.text_arrays import byte_values, mix, span_hashes, text_chunks, text_column, window_hashes, word_hashes, words
-from tickerflow.session import materialize, scratch_dir
+from tickerflow.session import scratch_dir
 
 #: Classes of one gram that are compared in one piece; more are split into tiles.
 TILE_CLASSES = 20_000
@@ -109,7 +109,9 @@ def repeated_anchors(texts: DataFrame, kind: Repeats, repeated: str) -> DataFram
     anchors = spark.read.parquet(store)
     shared = (anchors.groupBy("gram").agg(F.count("*").alias("n"), F.min("doc_id").alias("low"),
                                           F.max("doc_id").alias("high")).where(repeated).select("gram"))
-    return materialize(anchors.join(shared, "gram"))
+    found = scratch_dir(spark, "repeated-anchors")
+    anchors.join(shared, "gram").write.parquet(found)
+    return spark.read.parquet(found)
 
 
 def compare_contexts(texts: DataFrame, classes: DataFrame, kind: Repeats,
