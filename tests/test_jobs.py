@@ -128,3 +128,16 @@ def test_news_harvest_retry_after_articles_stored_records_them(spark):
 
     assert _rows(jobs.news_harvest(spark, sources, pages, ledger, broken)) == articles_done
     assert _rows(spark.read.parquet(f"{broken}/scrape_ledger")) == ledger_done
+
+
+def test_daily_refresh_follows_late_quotes_and_new_listings(spark):
+    root = data_root("odd")
+    quotes = read_table(spark, root, "hourly_quotes").where("date <= DATE'2026-01-09'")
+    coins = read_table(spark, root, "coin_listing")
+    late = quotes.where("date = DATE'2026-01-06' AND hour >= 12")
+    warehouse = tempfile.mkdtemp(prefix="tickerflow-late-")
+    day = dt.date(2026, 1, 8)
+    jobs.refresh_daily_summaries(spark, quotes.exceptAll(late), coins.where("coin_id % 2 = 0"), warehouse, day)
+    got = jobs.refresh_daily_summaries(spark, quotes, coins, warehouse, day)
+    fresh = jobs.refresh_daily_summaries(spark, quotes, coins, tempfile.mkdtemp(prefix="tickerflow-fresh-"), day)
+    assert _rows(got) == _rows(fresh) != []

@@ -190,3 +190,25 @@ def test_rank_movers(spark):
     got = sorted(tuple(r) for r in rank_movers(prices, ts_literal(dt.datetime(2024, 1, 1, 5)),
                                                  ts_literal(dt.datetime(2024, 1, 1, 2))).collect())
     assert got == [(1, "A", 5, 2, 3), (2, "B", 2, 6, -4), (4, "D", 7, None, None)]
+
+
+def test_backfill_equals_each_hour_after_large_price_steps(spark):
+    """One coin turns constant, one falls from 3e8 to about 1: no window keeps traces of older prices."""
+    start = dt.datetime(2026, 1, 1)
+    rows = []
+    for h in range(24 * 40):
+        at = start + dt.timedelta(hours=h)
+        for coin, price in ((1, 7.3 if h > 700 else 123.456), (2, 3e8 if h < 700 else 1 + h % 3 / 100), (3, 5.0 + h % 7)):
+            rows.append((coin, f"C{coin}", 1, price, at.date(), at.hour))
+    prices = _prices(spark, rows)
+    last = start + dt.timedelta(hours=24 * 40 - 1)
+    as_of = lambda at: F.lit(at).cast("timestamp_ntz")
+    history = market.coin_aggregates_history(prices, as_of(last), 4).collect()
+    for back in (0, 3):
+        at = last - dt.timedelta(hours=back)
+        want = sorted(map(tuple, market.coin_aggregates(prices, as_of(at)).collect()))
+        got = sorted(tuple(r)[1:] for r in history if r["as_of"] == at)
+        assert [r[6:] for r in got] == [r[6:] for r in want]
+        assert [r[3:6] for r in got] == [pytest.approx(r[3:6]) for r in want]
+    constant = next(r for r in history if r["coin_id"] == 1 and r["as_of"] == last)
+    assert constant["min_week_volatility"] == 1

@@ -5,7 +5,8 @@ from __future__ import annotations
 import datetime as dt
 
 from tickerflow import schemas
-from tickerflow.operators.payloads import quarantine_by_hour
+from tickerflow.operators.payloads import loadable_records, payload_rows, quarantine, quarantine_by_hour
+from tickerflow.operators.prices import canonical_prices
 
 OK = '{"status": {"error_code": 0}, "result": {"rows": [{"id": "a", "symbol": "AAA", "price": 1.5}]}}'
 LIMITED = '{"status": {"error_code": 429, "error_message": "rate limit"}, "result": null}'
@@ -33,3 +34,39 @@ def test_quarantine_by_hour_counts_reasons_and_loaded_responses(spark):
         (day, 1, "error response, code 429: rate limit", 2, at(1, 3), at(1, 9), 1),
         (day, 2, "error response, code 429: rate limit", 1, at(2, 5), at(2, 5), 0),
     ]
+
+
+def test_each_response_is_loaded_or_quarantined(spark):
+    record = '{"id": "a", "symbol": "AAA", "rank": 1, "price": 2.0}'
+    good = '{"status": {"error_code": 0}, "result": {"rows": [%s]}}' % record
+    # Deliberately corrupted bodies for the test.
+    bodies = {
+        good: True,
+        good.replace('"', "'"): False,
+        good + " trailing": False,
+        good + ", {}": False,
+        good.replace('"rank": 1', '"rank": 1, "rank": 2'): False,
+        good.replace("2.0", "NaN"): False,
+        good[:-5]: False,
+        "": False,
+    }
+    at = dt.datetime(2026, 1, 5)
+    payloads = spark.createDataFrame([(at, at + dt.timedelta(minutes=i), b) for i, b in enumerate([*bodies, None])],
+                                     schemas.PAYLOADS)
+    loaded = {r["landed_at"].minute for r in loadable_records(payloads).collect()}
+    kept_aside = {r["landed_at"].minute for r in quarantine(payloads).collect()}
+    assert loaded == {i for i, ok in enumerate(bodies.values()) if ok}
+    assert kept_aside == set(range(len(bodies) + 1)) - loaded
+    assert payload_rows(payloads).count() == 1
+
+
+def test_hourly_pick_prefers_rank_then_id_then_latest_landing(spark):
+    day, at = dt.date(2026, 1, 5), dt.datetime(2026, 1, 5)
+    late = at + dt.timedelta(hours=2)
+    rows = [("b", "AAA", 1, 1.0, day, 0, late), ("a", "AAA", 1, 2.0, day, 0, at), ("a", "AAA", 1, 3.0, day, 0, late),
+            ("0", "AAA", 2, 4.0, day, 0, late), ("0", "AAA", None, 5.0, day, 0, late), ("z", "BBB", 1, 6.0, day, 0, at)]
+    quotes = spark.createDataFrame(rows, "id string, symbol string, rank int, price double, date date, hour int, "
+                                         "landed_at timestamp_ntz")
+    coins = spark.createDataFrame([(1, "AAA"), (2, "AAA")], "coin_id long, symbol string")
+    got = sorted((r["coin_id"], r["rank"], r["price"]) for r in canonical_prices(quotes, coins).collect())
+    assert got == [(1, 1, 3.0), (2, 1, 3.0)]

@@ -9,6 +9,7 @@ import tempfile
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tickerflow import schemas
 from tickerflow.operators.columns import union_batches
@@ -162,3 +163,20 @@ def test_partitioned_write_splits_a_hot_value_over_tasks(spark, folder):
     hot = f"{folder}/t/date=2024-01-01/hour=0"
     assert len([f for f in os.listdir(hot) if f.endswith(".parquet")]) > 1
     assert spark.read.parquet(f"{folder}/t").count() == 120_000
+
+
+def test_scan_date_ignores_files_of_other_dates(spark, tmp_path):
+    path = str(tmp_path / "dated")
+    spark.sql("SELECT 1 AS n, DATE'2026-01-05' AS date UNION ALL SELECT 2, DATE'2026-01-06'") \
+        .write.partitionBy("date").parquet(path)
+    # Deliberately corrupted for the test.
+    (tmp_path / "dated" / "date=2026-01-07").mkdir()
+    (tmp_path / "dated" / "date=2026-01-07" / "part-0.parquet").write_bytes(b"not parquet")
+    assert [r["n"] for r in FS.scan_date(spark, path, "2026-01-06").collect()] == [2]
+
+
+def test_delimited_files_with_other_headers_are_refused(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("id,name\n1,x\n")
+    (tmp_path / "b.csv").write_text("name,id\ny,2\n")
+    with pytest.raises(Exception, match="(?i)header"):
+        FS.scan_delimited(spark, str(tmp_path), T.StructType().add("id", "string").add("name", "string")).collect()

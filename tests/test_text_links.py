@@ -1,5 +1,4 @@
-"""Text clean-up, link rules and HTML scanning against hand-worked strings
-and a plain-Python statement of the same rules."""
+"""Text clean-up, link rules and HTML scanning against hand-worked strings."""
 
 from __future__ import annotations
 
@@ -16,45 +15,44 @@ from tickerflow.functions.timecols import truncate_to_second
 from tickerflow.operators import news as N
 
 
-def _py_normalize(text: str) -> str:
-    lines = (line.strip() for line in text.splitlines())
-    pieces = (p.strip() for line in lines for p in line.split("  "))
-    return "\n".join(p for p in pieces if p)
+# Made-up article snippets with awkward white space for the test, and their clean form.
+ODD_TEXTS = {
+    " T \n\n a b  c\t": "T\na b\nc",
+    "Title\r\nline one line  two   three\x1cend": "Title\nline one line\ntwo\nthree\nend",
+    "\xa0lead\xa0\n\tTab\tin\t\n\u3000wide\u3000": "lead\nTab\tin\nwide",
+    "x\x1f\ny\x0bz\x0cw\x85v": "x\ny\nz\nw\nv",
+    "": "",
+    "only": "only",
+    "a   b    c": "a\nb\nc",
+    "één  twee drie": "één\ntwee drie",
+}
 
 
-def _py_title_body(text: str) -> str:
-    lines = text.split("\n")
-    return "\n".join([lines[0], max(lines, key=len).replace("\xa0", " ")])
+def test_normalize_text(spark):
+    df = spark.createDataFrame([(t,) for t in ODD_TEXTS], "t string")
+    assert {r["t"]: r["c"] for r in df.select("t", X.normalize_text("t").alias("c")).collect()} == ODD_TEXTS
 
 
-# Made-up article snippets with awkward white space for the test.
-ODD_TEXTS = [
-    " T \n\n a b  c\t",
-    "Title\r\nline one line  two   three\x1cend",
-    "\xa0lead\xa0\n\tTab\tin\t\n　wide　",
-    "x\x1f\ny\x0bz\x0cw\x85v",
-    "",
-    "only",
-    "a   b    c",
-    "één  twee drie",
-]
+def test_title_and_body(spark):
+    want = {
+        "T\nb b\naaa": "T\nb b",  # the first of two longest lines
+        "only": "only\nonly",
+        "T\xa0x\nlong\xa0line here\nshort": "T\xa0x\nlong line here",
+        "a\nbb\ncc": "a\nbb",
+        "": "\n",
+    }
+    df = spark.createDataFrame([(t,) for t in want], "t string")
+    assert {r["t"]: r["c"] for r in df.select("t", X.title_and_body("t").alias("c")).collect()} == want
 
 
-def test_normalize_matches_python_rules(spark):
-    df = spark.createDataFrame([(i, t) for i, t in enumerate(ODD_TEXTS)], "i int, t string")
-    got = {r["i"]: r["c"] for r in df.select("i", X.normalize_text("t").alias("c")).collect()}
-    for i, t in enumerate(ODD_TEXTS):
-        assert got[i] == _py_normalize(t), repr(t)
+@pytest.mark.parametrize("page", ["<p>kept<![foo[x]]>", "<p>kept<![ x]>"])  # made-up malformed declarations
+def test_malformed_declaration_keeps_the_text_before_it(page):
+    assert H.visible_text(page).startswith("kept")
 
 
-def test_title_and_body_matches_python_rules(spark):
-    texts = ["T\nb b\naaa", "only", "T\xa0x\nlong\xa0line here\nshort", "a\nbb\ncc", ""]
-    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
-    got = {r["i"]: r["c"] for r in df.select("i", X.title_and_body("t").alias("c")).collect()}
-    for i, t in enumerate(texts):
-        assert got[i] == _py_title_body(t), repr(t)
-    assert got[0] == "T\nb b"
-    assert got[1] == "only\nonly"
+def test_unclosed_tags_take_linear_time():
+    page = H.scan("<nav><p>" + "<p>word" * 50_000 + "<a href='x'>" + "</nav><a href='y'>")
+    assert page.anchors == [("x", True), ("y", False)]
 
 
 def test_longest_line_and_boilerplate(spark):

@@ -9,6 +9,7 @@ bodies are raw text to the parser, so anchors inside them are not anchors.
 
 from __future__ import annotations
 
+from collections import Counter
 from html.parser import HTMLParser
 
 import pandas as pd
@@ -29,11 +30,12 @@ class PageScan(HTMLParser):
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.stack: list[str] = []
+        self.open: Counter[str] = Counter()
         self.text: list[str] = []
         self.anchors: list[tuple[str, bool]] = []
 
     def _inside(self, names) -> bool:
-        return any(t in names for t in self.stack)
+        return any(self.open[t] for t in names)
 
     def handle_starttag(self, tag, attrs):
         if tag == "a":
@@ -45,6 +47,7 @@ class PageScan(HTMLParser):
                 self.anchors.append((href, self._inside(("nav",)) or self._inside(HIDDEN_TEXT)))
         if tag not in VOID_ELEMENTS:
             self.stack.append(tag)
+            self.open[tag] += 1
 
     def handle_startendtag(self, tag, attrs):
         self.handle_starttag(tag, attrs)
@@ -52,10 +55,11 @@ class PageScan(HTMLParser):
             self.handle_endtag(tag)
 
     def handle_endtag(self, tag):
-        if tag in self.stack:
-            while self.stack:
-                if self.stack.pop() == tag:
-                    break
+        while self.open[tag]:
+            closed = self.stack.pop()
+            self.open[closed] -= 1
+            if closed == tag:
+                break
 
     def handle_data(self, data):
         if not self._inside(HIDDEN_TEXT):
@@ -66,8 +70,13 @@ def scan(html: str | None) -> PageScan | None:
     if html is None:
         return None
     parser = PageScan()
-    parser.feed(html)
-    parser.close()
+    try:
+        parser.feed(html)
+        parser.close()
+    except AssertionError:
+        # The standard parser raises this on some malformed declarations; the
+        # page keeps what was read before it.
+        pass
     return parser
 
 

@@ -22,6 +22,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickerflow.session import materialize
+
 LINEAR = "linear"
 DISCRETE = "discrete"
 
@@ -45,8 +47,9 @@ def exact_quantiles(df: DataFrame, keys: Sequence[str], value: str,
     weighted = (df.select(*keys, F.col(value).alias("_v"))
                 .where(v.isNotNull())
                 .groupBy(*keys, "_v").agg(F.count(F.lit(1)).alias("_w")))
-    sliced = (weighted.repartitionByRange(*keys, "_v")
-              .withColumn("_slice", F.spark_partition_id()))
+    # Stored once: both uses below must see the same slices.
+    sliced = materialize(weighted.repartitionByRange(*keys, "_v")
+                         .withColumn("_slice", F.spark_partition_id()))
     in_slice = (Window.partitionBy("_slice", *keys).orderBy("_v")
                 .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     runs = sliced.withColumn("_upto", F.sum("_w").over(in_slice))

@@ -14,11 +14,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def dimension(df: DataFrame) -> DataFrame:
-    """Mark a dimension side: broadcast only below the runtime size check."""
-    return df
-
-
 def bounded_broadcast(df: DataFrame, bound: str) -> DataFrame:
     """Broadcast a side whose row count is bounded by construction.
 

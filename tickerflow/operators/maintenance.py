@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickerflow.functions.timecols import hour_ts, hours_before
-from tickerflow.operators.joins import dimension
 
 
 def rotate_ranks(coins: DataFrame, quotes: DataFrame, as_of: Column) -> DataFrame:
@@ -17,7 +16,7 @@ def rotate_ranks(coins: DataFrame, quotes: DataFrame, as_of: Column) -> DataFram
     """
     quoted = (quotes.where(hour_ts() == as_of)
               .groupBy("symbol").agg(F.min("rank").alias("_new_rank")))
-    return (coins.join(dimension(quoted), "symbol", "left")
+    return (coins.join(quoted, "symbol", "left")
             .select("coin_id",
                     F.coalesce(F.col("_new_rank"), F.col("rank")).cast("int").alias("rank"),
                     F.col("rank").alias("previous_rank"), "symbol", "name"))

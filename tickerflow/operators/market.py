@@ -94,50 +94,24 @@ def coin_metrics_history(prices: DataFrame, last_as_of: Column, hours: int) -> D
     """Per coin and each of ``hours`` hourly ``as_of`` values ending at
     ``last_as_of``: anchors, changes and volatilities as that hour saw them.
 
-    One pass per coin in hour order. Anchors are one-row range frames 24,
-    168 and 720 hours back. Window moments come from running sums, which
-    Spark keeps incrementally (a frame starting at the first row only grows):
-    the moments of ``[as_of - d days, as_of]`` are the sums up to ``as_of``
-    minus the sums up to the hour before the window. Prices are shifted by
-    the coin's first price before summing, so the differences do not cancel
-    digits. Only prices up to each ``as_of`` are ever seen.
+    Anchors are one-row range frames 24, 168 and 720 hours back, and each
+    volatility is computed from the rows of its own window, so no digits are
+    lost to prices outside it. Only prices up to each ``as_of`` are ever seen.
     """
     last_h = hour_index(last_as_of)
     first_h = last_h - F.lit(hours - 1)
     p = (with_ts(prices).withColumn("_h", hour_index("ts"))
          .where((F.col("_h") >= first_h - F.lit(24 * max(HORIZONS))) & (F.col("_h") <= last_h)))
     w = Window.partitionBy("coin_id").orderBy("_h")
-    whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    p = (p.withColumn("_c", F.first("price", ignorenulls=True).over(whole))
-         .withColumn("_y", F.col("price") - F.col("_c")))
-    y = F.col("_y")
-
-    def running(frame):
-        return (F.count(y).over(frame), F.coalesce(F.sum(y).over(frame), F.lit(0.0)),
-                F.coalesce(F.sum(y * y).over(frame), F.lit(0.0)))
-
-    upto = w.rangeBetween(Window.unboundedPreceding, Window.currentRow)
-    n_all, s1_all, s2_all = running(upto)
     cols = {}
     for days, tag in HORIZONS.items():
         back = 24 * days
-        anchor = w.rangeBetween(-back, -back)
+        anchor, window = w.rangeBetween(-back, -back), w.rangeBetween(-back, Window.currentRow)
         cols[f"n_{tag}"] = F.count(F.lit(1)).over(anchor)
         cols[f"price_{tag}"] = F.max("price").over(anchor)
-        n_b, s1_b, s2_b = running(w.rangeBetween(Window.unboundedPreceding, -back - 1))
-        cols[f"_n{tag}"] = n_all - n_b
-        cols[f"_s1{tag}"] = s1_all - s1_b
-        cols[f"_s2{tag}"] = s2_all - s2_b
-    out = p.withColumns(cols).where(F.col("_h") >= first_h)
-    vols = {}
-    for tag in HORIZONS.values():
-        n, s1, s2 = F.col(f"_n{tag}"), F.col(f"_s1{tag}"), F.col(f"_s2{tag}")
-        var = F.greatest((s2 - s1 * s1 / n) / (n - 1), F.lit(0.0))
-        mean = F.col("_c") + s1 / n
-        vols[f"vol_{tag}"] = F.when(n >= 2, F.try_divide(F.sqrt(var), mean))
-    out = out.withColumns(vols)
-    drop = ["_h", "_y", "_c"] + [f"_{k}{t}" for t in HORIZONS.values() for k in ("n", "s1", "s2")]
-    return out.withColumn("n_now", F.lit(1)).withColumn("as_of", F.col("ts")).drop(*drop)
+        cols[f"vol_{tag}"] = F.try_divide(F.stddev_samp("price").over(window), F.avg("price").over(window))
+    return (p.withColumns(cols).where(F.col("_h") >= first_h).drop("_h")
+            .withColumn("n_now", F.lit(1)).withColumn("as_of", F.col("ts")))
 
 
 def thresholds(metrics: DataFrame, by: Sequence[str]) -> DataFrame:

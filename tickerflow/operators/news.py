@@ -19,7 +19,6 @@ from tickerflow.functions import html as H
 from tickerflow.functions import links as L
 from tickerflow.functions import text as X
 from tickerflow.functions.timecols import truncate_to_second
-from tickerflow.operators.joins import dimension
 
 
 # --- sources and seeds -----------------------------------------------------
@@ -61,7 +60,7 @@ def families(sources: DataFrame) -> DataFrame:
 def section_pages(pages: DataFrame, sources: DataFrame) -> DataFrame:
     """Fetches with status 200 of any source's seed URL."""
     seed_urls = expand_sections(sources).select(F.col("seed_url").alias("url")).distinct()
-    return pages.where(F.col("status") == 200).join(dimension(seed_urls), "url", "left_semi")
+    return pages.where(F.col("status") == 200).join(seed_urls, "url", "left_semi")
 
 
 def latest_fetch(pages: DataFrame) -> DataFrame:
@@ -86,7 +85,7 @@ def page_links(pages: DataFrame, skip_nav: bool = True, drop_self: bool = True)
 
 
 def with_family(links: DataFrame, sources: DataFrame) -> DataFrame:
-    return links.join(dimension(families(sources)), "source", "left")
+    return links.join(families(sources), "source", "left")
 
 
 def site_links(links: DataFrame) -> DataFrame:
@@ -146,7 +145,7 @@ def extract_articles(fetches: DataFrame, sources: DataFrame) -> DataFrame:
     with ``content`` NULL and the reason in ``error``.
     """
     fam = families(sources)
-    rows = (fetches.join(dimension(fam), "source", "left")
+    rows = (fetches.join(fam, "source", "left")
             .withColumn("error", fetch_error()))
     text = F.when(F.col("error").isNull(), X.normalize_text(H.html_text(F.col("html"))))
     return (rows.withColumn("content", clean_text(text, F.col("rule_family")))

@@ -15,7 +15,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickerflow.functions.timecols import epoch_micros, hour_ts, hours_before
-from tickerflow.operators.joins import dimension
 
 PRICE_COLUMNS = ["coin_id", "symbol", "rank", "price", "date", "hour"]
 
@@ -27,25 +26,27 @@ def nan_to_null(col: str = "price") -> Column:
 
 def listed_prices(quotes: DataFrame, coins: DataFrame) -> DataFrame:
     """Quotes whose symbol is in the coin dimension, each once (semi-join)."""
-    listed = dimension(coins.select("symbol").where(F.col("symbol").isNotNull()).distinct())
+    listed = coins.select("symbol").where(F.col("symbol").isNotNull()).distinct()
     return quotes.join(listed, "symbol", "left_semi").select(*quotes.columns)
 
 
 def attach_coin_id(quotes: DataFrame, coins: DataFrame) -> DataFrame:
     """Inner join on exact symbol; a symbol listed twice gives two rows."""
-    keyed = dimension(coins.select("coin_id", "symbol").where(F.col("symbol").isNotNull()))
+    keyed = coins.select("coin_id", "symbol").where(F.col("symbol").isNotNull())
     return (quotes.join(keyed, "symbol")
             .select("coin_id", "id", "symbol", "rank", "price", "date", "hour"))
 
 
-def pick_hourly_quote(keyed: DataFrame) -> DataFrame:
-    """One row per coin and batch hour: lowest rank, lowest id, latest landing.
+def pick_hourly_quote(quotes: DataFrame) -> DataFrame:
+    """One row per symbol and batch hour: lowest rank, lowest id, latest landing.
 
-    A partial aggregate of a struct minimum, so a hot coin-hour is reduced on
+    Which quote wins depends on the quotes alone, so it is picked before coins
+    are joined and a busy symbol never multiplies with its coins.
+
+    A partial aggregate of a struct minimum, so a hot symbol-hour is reduced on
     every map task before the shuffle instead of being sorted in one task.
     A missing rank or id ranks after every present one.
-    ``keyed`` needs ``coin_id, symbol, id, rank, price, date, hour,
-    landed_at``.
+    ``quotes`` needs ``symbol, id, rank, price, date, hour, landed_at``.
     """
     best = F.min(F.struct(
         F.col("rank").isNull().alias("no_rank"),
@@ -55,18 +56,22 @@ def pick_hourly_quote(keyed: DataFrame) -> DataFrame:
         (-epoch_micros("landed_at")).alias("late_first"),
         nan_to_null("price").alias("price"),
     ))
-    return (keyed.groupBy("coin_id", "symbol", "date", "hour")
+    return (quotes.where(F.col("symbol").isNotNull()).groupBy("symbol", "date", "hour")
             .agg(best.alias("_best"))
-            .select("coin_id", "symbol", F.col("_best.rank").alias("rank"),
+            .select("symbol", F.col("_best.rank").alias("rank"),
                     F.col("_best.price").alias("price"), "date", "hour"))
 
 
+def key_to_coins(picked: DataFrame, coins: DataFrame) -> DataFrame:
+    """Picked quotes for every coin listed under their exact symbol."""
+    keyed = coins.select("coin_id", "symbol").where(F.col("symbol").isNotNull())
+    return picked.join(keyed, "symbol").select(*PRICE_COLUMNS)
+
+
 def canonical_prices(quotes: DataFrame, coins: DataFrame) -> DataFrame:
     """The prices fact from landed quotes and the coin dimension."""
-    keyed = dimension(coins.select("coin_id", "symbol").where(F.col("symbol").isNotNull()))
-    joined = (quotes.select("id", "symbol", "rank", "price", "date", "hour", "landed_at")
-              .join(keyed, "symbol"))
-    return pick_hourly_quote(joined)
+    slim = quotes.select("id", "symbol", "rank", "price", "date", "hour", "landed_at")
+    return key_to_coins(pick_hourly_quote(slim), coins)
 
 
 def with_ts(prices: DataFrame) -> DataFrame:

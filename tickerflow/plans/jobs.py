@@ -32,7 +32,8 @@ from tickerflow.operators import market, news as N, payloads as PL, prices as P,
 from tickerflow.operators.maintenance import (apply_retention, complete_day, compact_day,
                                               expired_hours, retention_cutoff, rotate_ranks)
 from tickerflow.session import materialize, scratch_dir
-from tickerflow.sources.files import append_partitioned, clustered_for_write, write_partitioned
+from tickerflow.sources.files import (append_partitioned, clustered_for_write, dataset_exists,
+                                      write_partitioned)
 from tickerflow.sources.tables import read_table
 from tickerflow.sources.tables_rw import (append_rows, export_snapshot_at, read_current,
                                           replace_table)
@@ -44,19 +45,10 @@ def _p(warehouse: str, *parts: str) -> str:
     return "/".join([warehouse.rstrip("/"), *parts])
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    """Whether a Parquet dataset exists at ``path``."""
-    try:
-        spark.read.parquet(path)
-        return True
-    except Exception:
-        return False
-
-
 def read_prices(spark: SparkSession, warehouse: str) -> DataFrame:
     """The stored prices fact, without rows past the recorded retention."""
     prices = spark.read.schema(schemas.PRICES).parquet(_p(warehouse, "prices"))
-    if not _exists(spark, _p(warehouse, "retention")):
+    if not dataset_exists(spark, _p(warehouse, "retention")):
         return prices.select(*P.PRICE_COLUMNS)
     cut = spark.read.parquet(_p(warehouse, "retention")).agg(F.max("cutoff")).scalar()
     return prices.where(F.coalesce(hour_ts() > cut, F.lit(True))).select(*P.PRICE_COLUMNS)
@@ -134,25 +126,32 @@ def expired_partitions(spark: SparkSession, warehouse: str,
 
 def refresh_daily_summaries(spark: SparkSession, quotes: DataFrame, coins: DataFrame,
                             warehouse: str, date) -> DataFrame:
-    """Store the per coin and day summaries of the days not stored yet and
-    of ``date``, and return every stored summary.
-
-    A past day's summary does not change, so a daily run reads the quotes of
-    the new day (and of any day never summarised), not the whole history;
-    the trend windows then run over the stored summaries, whose size is
-    coins times days. Rerunning a day recomputes that day.
+    """Store the per coin and day summaries of every day whose input changed,
+    and return the stored summaries of all listed coins.
+
+    Beside the summaries lies a print of what each day was computed from: a
+    count and sum of hashes of its quotes, and the same of the coin listing.
+    Late or corrected quotes change their day's print, a new listing changes
+    all of them; ``date`` is always computed again. Prints are written after
+    the summaries, so a run that fails in between is repeated.
     """
-    path = _p(warehouse, "daily_summary")
-    days = quotes.select("date").where(F.col("date").isNotNull()).distinct()
-    if _exists(spark, path):
-        stored = spark.read.schema(schemas.DAILY_SUMMARY).parquet(path).select("date").distinct()
-        days = days.join(stored, "date", "left_anti")
-    todo = days.union(spark.range(1).select(F.lit(date).cast("date").alias("date"))).distinct()
-    # Fixed before the write below replaces partitions of the folder it read.
-    todo = materialize(todo)
-    fresh = trends.daily_summary(P.canonical_prices(quotes.join(todo, "date", "left_semi"), coins))
-    write_partitioned(fresh, path, by=("date",))
+    path, prints_path = _p(warehouse, "daily_summary"), _p(warehouse, "daily_summary_inputs")
+    hashed = lambda *cols: F.sum(F.xxhash64(*cols).cast("decimal(38,0)")).cast("string")
+    listing = coins.agg(F.concat_ws("/", F.count("*"), hashed("coin_id", "symbol")).alias("listing"))
+    prints = (quotes.where(F.col("date").isNotNull()).groupBy("date")
+              .agg(F.concat_ws("/", F.count("*"), hashed("id", "symbol", "rank", "price", "hour", "landed_at"))
+                   .alias("quotes"))
+              .crossJoin(F.broadcast(listing)))
+    todo = prints
+    if dataset_exists(spark, prints_path):
+        todo = prints.join(spark.read.parquet(prints_path), ["date", "quotes", "listing"], "left_anti")
+    # Fixed before the writes below replace what it was compared with.
+    todo = materialize(todo.union(prints.where(F.col("date") == F.lit(date).cast("date"))).distinct())
+    changed = quotes.join(todo.select("date"), "date", "left_semi")
+    write_partitioned(trends.daily_summary(P.canonical_prices(changed, coins)), path, by=("date",))
+    write_partitioned(todo, prints_path, by=("date",))
     return (spark.read.schema(schemas.DAILY_SUMMARY).parquet(path)
+            .join(coins.select("coin_id").distinct(), "coin_id", "left_semi")
             .select(*[f.name for f in schemas.DAILY_SUMMARY.fields]))
 
 
@@ -186,7 +185,7 @@ def news_harvest(spark: SparkSession, sources: DataFrame, pages: DataFrame,
     between the two writes) adds nothing. Stored articles are read only
     through the source, date and hour partitions of this run's fetches."""
     ledger_path = _p(warehouse, "scrape_ledger")
-    if not _exists(spark, ledger_path):
+    if not dataset_exists(spark, ledger_path):
         ledger.select("url", "scrape_time").write.mode("errorifexists").parquet(ledger_path)
     current = spark.read.schema(schemas.LEDGER).parquet(ledger_path)
 
@@ -196,16 +195,19 @@ def news_harvest(spark: SparkSession, sources: DataFrame, pages: DataFrame,
     # times, so stored articles are read through those partitions alone.
     touched = fetches.select("source", F.to_date("fetched_at").alias("date"),
                              F.hour("fetched_at").cast("int").alias("hour")).distinct()
+    first, last = touched.agg(F.min("date"), F.max("date")).first()
+    # Literal dates reach the partition filter; source and hour are matched after it.
+    in_reach = F.col("date").between(F.lit(first), F.lit(last)) | F.col("date").isNull()
     articles = N.extract_articles(fetches, sources)
     articles_path = _p(warehouse, "articles")
-    if _exists(spark, articles_path):
-        stored_ids = (spark.read.schema(schemas.ARTICLES).parquet(articles_path)
+    if dataset_exists(spark, articles_path):
+        stored_ids = (spark.read.schema(schemas.ARTICLES).parquet(articles_path).where(in_reach)
                       .join(touched, ["source", "date", "hour"], "left_semi").select("page_id"))
         articles = articles.join(stored_ids, "page_id", "left_anti")
     append_partitioned(materialize(articles), articles_path, by=("source", "date", "hour"))
 
     stored = spark.read.schema(schemas.ARTICLES).parquet(articles_path)
-    candidates = stored.join(touched, ["source", "date", "hour"], "left_semi")
+    candidates = stored.where(in_reach).join(touched, ["source", "date", "hour"], "left_semi")
     additions = materialize(N.ledger_additions_from_articles(candidates, current))
     append_rows(additions, ledger_path)
     return stored

@@ -11,6 +11,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.errors import AnalysisException
 from pyspark.sql import types as T
 
 # Text form of naive timestamps, with all six fraction digits.
@@ -43,6 +44,17 @@ def _cast_by_name(df: DataFrame, schema: T.StructType) -> DataFrame:
     return df.select(*cols)
 
 
+def dataset_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a Parquet dataset exists at ``path``; any other failure is raised."""
+    try:
+        spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return False
+        raise
+    return True
+
+
 def scan_parquet(spark: SparkSession, path: str | Sequence[str]) -> DataFrame:
     """One Parquet file, or every file under a folder, as one table; files
     missing some columns read NULL for them."""
@@ -61,6 +73,8 @@ def scan_delimited(spark: SparkSession, path: str, schema: T.StructType, sep: st
            .option("encoding", "UTF-8").option("mode", "PERMISSIVE")
            .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
            .option("nullValue", NO_TEXT)
+           # Files whose header differs from the first one's are refused, not misread.
+           .option("enforceSchema", "false")
            .csv(path))
     return _cast_by_name(raw, schema)
 
@@ -93,7 +107,10 @@ def scan(spark: SparkSession, path: str, fmt: str, schema: T.StructType | None =
 def scan_date(spark: SparkSession, path: str, date: str, column: str = "date") -> DataFrame:
     """Rows of one date from a date-partitioned table. Only that partition
     is listed and read; a missing date gives an empty result."""
-    return scan_parquet(spark, path).where(F.col(column) == F.lit(date).cast("date"))
+    folder = f"{path.rstrip('/')}/{column}={date}"
+    if not dataset_exists(spark, folder):
+        return spark.read.parquet(path).where(F.lit(False))
+    return spark.read.option("basePath", path).parquet(folder).where(F.col(column) == F.lit(date).cast("date"))
 
 
 def write_parquet(df: DataFrame, path: str) -> None:

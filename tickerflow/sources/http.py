@@ -19,6 +19,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+#: Bodies that a task holds before it passes them on.
+ROWS_HELD = 50
+
 FETCHED = T.StructType([
     T.StructField("url", T.StringType()),
     T.StructField("fetched_at", T.TimestampNTZType()),
@@ -41,6 +44,9 @@ def _fetch_batches(fetch: Callable[[str, float], tuple[int | None, bytes]], time
         for batch in batches:
             rows = []
             for url in batch["url"]:
+                if len(rows) == ROWS_HELD:
+                    yield pd.DataFrame(rows, columns=[f.name for f in FETCHED.fields])
+                    rows = []
                 at = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
                 try:
                     status, body = fetch(url, timeout)
@@ -51,10 +57,14 @@ def _fetch_batches(fetch: Callable[[str, float], tuple[int | None, bytes]], time
     return run
 
 
-def fetch_pages(urls: DataFrame, per_host: int = 4, timeout: float = 20.0,
+def fetch_pages(urls: DataFrame, per_host: int = 4, timeout: float = 20.0, tasks: int = 200,
                 fetch: Callable[[str, float], tuple[int | None, bytes]] = urllib_fetch) -> DataFrame:
-    """Add ``fetched_at``, ``status``, ``body`` and ``error`` to each URL."""
+    """Add ``fetched_at``, ``status``, ``body`` and ``error`` to each URL.
+
+    ``tasks`` is explicit because fetching waits on the network: left to
+    itself, adaptive execution would merge the small partitions of URLs.
+    """
     host = F.regexp_extract(F.col("url"), r"^[A-Za-z][A-Za-z0-9+.\-]*://([^/?#]*)", 1)
     bucket = F.pmod(F.xxhash64("url"), F.lit(per_host))
-    spread = urls.select("url").where(F.col("url").isNotNull()).repartition(host, bucket)
+    spread = urls.select("url").where(F.col("url").isNotNull()).repartition(tasks, host, bucket)
     return spread.mapInPandas(_fetch_batches(fetch, timeout), FETCHED)

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tickerflow.functions.names import snake_name
 from tickerflow.operators.columns import rename_columns
-from tickerflow.sources.files import scan_parquet, write_partitioned
+from tickerflow.sources.files import dataset_exists, scan_parquet, write_partitioned
 
 COMMITS = "_commits"
 
@@ -30,11 +30,10 @@ def append_rows(df: DataFrame, path: str) -> None:
     column order so values land in the right columns.
     """
     spark = df.sparkSession
-    try:
-        target = spark.read.parquet(path).columns
-    except Exception:
+    if not dataset_exists(spark, path):
         df.write.mode("append").parquet(path)
         return
+    target = spark.read.parquet(path).columns
     missing = [c for c in target if c not in df.columns]
     if missing:
         raise ValueError(f"rows lack target columns: {missing}")

@@ -23,9 +23,8 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from tickerflow import schemas
-from tickerflow.operators.joins import dimension
 from tickerflow.operators.payloads import loadable_records, quarantine, stamp_batch
-from tickerflow.operators.prices import PRICE_COLUMNS, nan_to_null, pick_hourly_quote
+from tickerflow.operators.prices import PRICE_COLUMNS, key_to_coins, nan_to_null, pick_hourly_quote
 from tickerflow.sources.files import clustered_for_write
 
 
@@ -36,7 +35,6 @@ STAGED = T.StructType([
     T.StructField("rank", T.IntegerType()),
     T.StructField("price", T.DoubleType()),
     T.StructField("landed_at", T.TimestampNTZType()),
-    T.StructField("coin_id", T.LongType()),
     T.StructField("date", T.DateType()),
     T.StructField("hour", T.IntegerType()),
     T.StructField("batch", T.LongType()),
@@ -57,18 +55,19 @@ def ingest_batch(batch: DataFrame, batch_id: int, coins: DataFrame, prices_path:
         bad = quarantine(batch).withColumn("batch", F.lit(batch_id).cast("long"))
         _replace_partitions(bad, quarantine_path, ["batch"])
 
-        keyed = dimension(coins.select("coin_id", "symbol").where(F.col("symbol").isNotNull()))
         recs = (stamp_batch(loadable_records(batch))
                 .select("id", "symbol", "rank", nan_to_null("price").alias("price"),
                         "date", "hour", "landed_at")
-                .join(keyed, "symbol")
                 .withColumn("batch", F.lit(batch_id).cast("long")))
         _replace_partitions(recs, staging_path, ["date", "hour", "batch"])
 
         touched = recs.select("date", "hour").distinct()
-        staged = spark.read.schema(STAGED).parquet(staging_path).drop("batch")
+        first, last = touched.agg(F.min("date"), F.max("date")).first()
+        # Literal dates reach the partition filter; the exact hours are matched after it.
+        staged = (spark.read.schema(STAGED).parquet(staging_path).drop("batch")
+                  .where(F.col("date").between(F.lit(first), F.lit(last))))
         candidates = staged.join(touched, ["date", "hour"], "left_semi")
-        winners = pick_hourly_quote(candidates).select(*PRICE_COLUMNS)
+        winners = key_to_coins(pick_hourly_quote(candidates), coins)
         _replace_partitions(clustered_for_write(winners, ["date", "hour"]), prices_path, ["date", "hour"])
     finally:
         batch.unpersist()
