@@ -20,8 +20,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tickerflow.functions.arith import pct, relative_spread
 from tickerflow.functions.quantiles import DISCRETE, exact_quantiles
@@ -105,15 +108,43 @@ def coin_metrics_history(prices: DataFrame, last_as_of: Column, hours: int) -> D
     w = Window.partitionBy("coin_id").orderBy("_h")
     cols = {}
     for days, tag in HORIZONS.items():
-        back = 24 * days
-        anchor, window = w.rangeBetween(-back, -back), w.rangeBetween(-back, Window.currentRow)
+        anchor = w.rangeBetween(-24 * days, -24 * days)
         cols[f"n_{tag}"] = F.count(F.lit(1)).over(anchor)
         cols[f"price_{tag}"] = F.max("price").over(anchor)
-        cols[f"vol_{tag}"] = F.try_divide(F.stddev_samp("price").over(window), F.avg("price").over(window))
-    return (p.withColumns(cols).where(F.col("_h") >= first_h).drop("_h")
+    p = p.withColumns(cols).withColumn("_asked", F.col("_h") >= first_h)
+    schema = T.StructType([*p.schema.fields, *(T.StructField(f"vol_{tag}", T.DoubleType()) for tag in HORIZONS.values())])
+    return (p.groupBy("coin_id").applyInArrow(_with_volatilities, schema).drop("_h", "_asked")
             .withColumn("n_now", F.lit(1)).withColumn("as_of", F.col("ts")))
 
 
+def _with_volatilities(coin: pa.Table) -> pa.Table:
+    """The asked hours of one coin with the volatility of each window that ends there.
+
+    A coin has one price an hour, so this is a short array; every window is a
+    view of it.
+    """
+    hour = coin.column("_h").to_numpy()
+    asked = coin.filter(coin.column("_asked"))
+    ends = asked.column("_h").to_numpy() - hour.min()
+    for days, tag in HORIZONS.items():
+        back = 24 * days
+        by_hour = np.full(hour.max() - hour.min() + 1 + back, np.nan)
+        by_hour[hour - hour.min() + back] = coin.column("price").to_numpy()
+        window = np.lib.stride_tricks.sliding_window_view(by_hour, back + 1)[ends]
+        present = ~np.isnan(window)
+        n = present.sum(axis=1)
+        # Taken from the window's least price on, so equal prices have no spread at all.
+        least = np.where(present, window, np.inf).min(axis=1, initial=np.inf)
+        above = np.where(present, window - least[:, None], 0.0)
+        mean = above.sum(axis=1) / np.maximum(n, 1)
+        squares = np.where(present, (above - mean[:, None]) ** 2, 0.0).sum(axis=1)
+        centre = np.where(n > 0, least, 0.0) + mean
+        known = (n >= 2) & (centre != 0)
+        spread = np.sqrt(squares / np.maximum(n - 1, 1)) / np.where(known, centre, 1.0)
+        asked = asked.append_column(f"vol_{tag}", pa.array(spread, mask=~known))
+    return asked
+
+
 def thresholds(metrics: DataFrame, by: Sequence[str]) -> DataFrame:
     """Per ``by`` group, min, max and discrete quartiles of every metric.
 
