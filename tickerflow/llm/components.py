@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickerflow.session import materialize
+from tickerflow.llm.tables import stored
 
 
 def _pairs(edges: DataFrame) -> DataFrame:
@@ -23,19 +23,18 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Nodes are linked to the least node among their neighbours, first for
     larger neighbours, then for smaller ones, until the graph is a set of
     stars. The number of passes grows with the logarithm of the graph; every
-    pass keeps only sums and minima per node and is stored in the shared
-    checkpoint folder.
+    pass keeps only sums and minima per node and is stored as a table in the
+    shared scratch folder.
     """
-    current = materialize(_pairs(edges))
+    current = stored(_pairs(edges), "edges")
     before = _state(current)
     while before[0]:
         both = current.union(current.select(F.col("b").alias("a"), F.col("a").alias("b")))
         least = both.groupBy("a").agg(F.least(F.col("a"), F.min("b")).alias("least"))
         outward = both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("least").alias("b"))
-        outward = _pairs(outward)
         low = outward.groupBy("a").agg(F.min("b").alias("least"))
         inward = outward.join(low, "a").select(F.col("b").alias("a"), F.col("least").alias("b"))
-        current = materialize(_pairs(inward.union(low.select("a", F.col("least").alias("b")))))
+        current = stored(_pairs(inward.union(low.select("a", F.col("least").alias("b")))), "edges")
         after = _state(current)
         if after == before:
             break

@@ -23,8 +23,8 @@ from pyspark.sql import functions as F
 
 from tickerflow.llm.anchors import whole_groups
 from tickerflow.llm.components import connected_components
+from tickerflow.llm.tables import stored
 from tickerflow.llm.text_arrays import mix, text_chunks, text_column, window_hashes, word_hashes, words
-from tickerflow.session import materialize, scratch_dir
 
 SHINGLE_WORDS = 5
 #: Two sets link when PERCENT * union <= 100 * intersection.
@@ -169,12 +169,9 @@ def near_copies(docs: DataFrame) -> DataFrame:
     without a doc_id stand alone and have no component. Other columns are
     ignored.
     """
-    spark = docs.sparkSession
     texts = docs.select("doc_id", "text")
-    store = scratch_dir(spark, "shingle-sketches")
-    texts.mapInArrow(_sketches, "doc_id long, n_shingles long, fingerprint binary, keys array<long>, "
-                                "marks array<long>").write.parquet(store)
-    sketches = spark.read.parquet(store)
+    sketches = stored(texts.mapInArrow(_sketches, "doc_id long, n_shingles long, fingerprint binary, "
+                                                  "keys array<long>, marks array<long>"), "shingle-sketches")
     known = sketches.where("doc_id is not null")
     copies = (known.where("n_shingles > 0").groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")))
     same_set = known.join(copies, "fingerprint").select(F.col("doc_id").alias("a"), F.col("first_id").alias("b"))
@@ -183,21 +180,19 @@ def near_copies(docs: DataFrame) -> DataFrame:
                          "left_semi"))
     tiles = firsts.select("doc_id", "n_shingles", F.explode("keys").alias("tile"))
     shared = tiles.groupBy("tile").agg(F.min("doc_id").alias("pivot"), F.max("doc_id").alias("last")).where("pivot < last")
-    members = materialize(tiles.join(shared.select("tile", "pivot"), "tile"))
-    marks = materialize(firsts.join(members.select("doc_id").distinct(), "doc_id", "left_semi")
-                        .select("doc_id", "n_shingles", "marks"))
-    suspects = scratch_dir(spark, "shingle-arrays")
-    texts.join(marks.select("doc_id").distinct(), "doc_id", "left_semi").mapInArrow(
-        _sorted_arrays, "doc_id long, grams binary").write.parquet(suspects)
-    arrays = spark.read.parquet(suspects)
+    members = stored(tiles.join(shared.select("tile", "pivot"), "tile").select("tile", "doc_id", "pivot"), "tiles")
+    marks = stored(firsts.join(members.select("doc_id").distinct(), "doc_id", "left_semi")
+                   .select("doc_id", "n_shingles", "marks"), "signatures")
+    arrays = stored(texts.join(marks.select("doc_id").distinct(), "doc_id", "left_semi")
+                    .mapInArrow(_sorted_arrays, "doc_id long, grams binary"), "shingle-arrays")
 
     def verified(pairs: DataFrame) -> DataFrame:
         """Every pair with whether its sets link."""
         left = arrays.select(F.col("doc_id").alias("a"), F.col("grams").alias("left_grams"))
         right = arrays.select(F.col("doc_id").alias("b"), F.col("grams").alias("right_grams"))
-        return materialize(pairs.select("a", "b").join(left, "a").join(right, "b")
-                           .select("a", "b", "left_grams", "right_grams")
-                           .mapInArrow(_exact_links, "a long, b long, linked boolean"))
+        return stored(pairs.select("a", "b").join(left, "a").join(right, "b")
+                      .select("a", "b", "left_grams", "right_grams")
+                      .mapInArrow(_exact_links, "a long, b long, linked boolean"), "compared-pairs")
 
     # First every document against the least one of its tiles.
     checked = verified(members.where("doc_id > pivot").groupBy("doc_id").agg(F.min("pivot").alias("b"))
