@@ -25,32 +25,37 @@ RANK_FILE = "byte_bpe_50k.tiktoken"
 MAX_REMEMBERED = 800_000
 PIECES_PER_QUERY = 50_000
 
+#: A token's place is its word in the upper 32 bits and its position in the lower ones, so one key sorts all.
 ENCODE_SQL = """
-WITH RECURSIVE step(word, pos, token, done) AS (
-  SELECT word, pos, token, false FROM start
+WITH RECURSIVE step(place, token, done) AS (
+  SELECT place, token, false FROM start
   UNION ALL
   SELECT * FROM (
     WITH live AS (
-      SELECT word, pos, token, lag(pos) OVER w AS before,
-             (token::BIGINT << 32) | lead(token) OVER w AS pair
+      SELECT place, token, place >> 32 AS word, lag(place) OVER w AS before,
+             CASE WHEN lead(place) OVER w >> 32 = place >> 32
+                  THEN (token::BIGINT << 32) | lead(token) OVER w END AS pair
       FROM step WHERE NOT done
-      WINDOW w AS (PARTITION BY word ORDER BY pos)),
+      WINDOW w AS (ORDER BY place)),
     best AS (
-      SELECT word, min((merged::BIGINT << 32) | pos) AS least
-      FROM live JOIN merges USING (pair) GROUP BY word)
-    SELECT live.word, pos,
-           CASE WHEN pos = least & 4294967295 THEN (least >> 32)::INT ELSE token END,
-           least IS NULL
-    FROM live LEFT JOIN best USING (word)
-    WHERE least IS NULL OR before IS DISTINCT FROM least & 4294967295)
+      SELECT word, min((merged::BIGINT << 32) | (place & 4294967295)) AS least
+      FROM live JOIN merges USING (pair) GROUP BY word),
+    found AS (
+      SELECT live.*, (least >> 32)::INT AS merged, (word << 32) | (least & 4294967295) AS chosen
+      FROM live LEFT JOIN best USING (word))
+    SELECT place, CASE WHEN place = chosen THEN merged ELSE token END, chosen IS NULL
+    FROM found WHERE chosen IS NULL OR before IS DISTINCT FROM chosen)
+), words AS (
+  SELECT place >> 32 AS word, list({'id': token, 'hex': hex} ORDER BY place) AS tokens
+  FROM step JOIN vocabulary USING (token) WHERE done GROUP BY word
 )
-SELECT word, string_agg(token::VARCHAR, ' ' ORDER BY pos) AS ids, count(*) AS n,
-       string_agg(hex, '' ORDER BY pos) AS hex
-FROM step JOIN vocabulary USING (token) WHERE done GROUP BY word
+SELECT array_to_string(list_transform(tokens, lambda t: t.id), ' ') AS ids,
+       unhex(array_to_string(list_transform(tokens, lambda t: t.hex), '')) AS content
+FROM words ORDER BY word
 """
 
 DECODE_SQL = """
-SELECT word, string_agg(hex, '' ORDER BY pos) AS hex
+SELECT place >> 32 AS word, unhex(string_agg(hex, '' ORDER BY place)) AS content
 FROM start JOIN vocabulary USING (token) GROUP BY word
 """
 
@@ -91,7 +96,6 @@ class ByteBpe:
         self._table("vocabulary", token=pa.array(self.rank_of.values(), pa.int32()),
                     hex=pa.array([t.hex() for t in self.rank_of]))
         self.ids: dict[str, str] = {}
-        self.count: dict[str, int] = {}
         self.back: dict[str, bytes] = {}
 
     def _table(self, name: str, **columns: pa.Array) -> None:
@@ -99,19 +103,19 @@ class ByteBpe:
         self.duck.execute(f"CREATE TABLE {name} AS SELECT * FROM given")
         self.duck.unregister("given")
 
-    def _query(self, sql: str, tokens: list[np.ndarray]):
-        sizes = np.array([len(t) for t in tokens])
-        word = np.repeat(np.arange(len(tokens), dtype=np.int32), sizes)
+    def _query(self, sql: str, tokens: np.ndarray, sizes: np.ndarray) -> dict[str, list]:
+        """Run ``sql`` over words given as one array of tokens and the size of each word."""
+        word = np.repeat(np.arange(len(sizes), dtype=np.int64), sizes)
         pos = np.arange(len(word)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-        self.duck.register("start", pa.table({"word": word, "pos": pos, "token": np.concatenate(tokens)}))
-        return self.duck.execute(sql).fetchall()
+        self.duck.register("start", pa.table({"place": word << 32 | pos, "token": tokens}))
+        return self.duck.sql(sql).to_arrow_table().to_pydict()
 
     def learn(self, pieces: set[str]) -> None:
         """Encode and decode pieces not met before, and remember the results."""
         new = pieces.difference(self.ids)
         if len(self.ids) + len(new) > MAX_REMEMBERED:
-            for memory in (self.ids, self.count, self.back):
-                memory.clear()
+            self.ids.clear()
+            self.back.clear()
             new = pieces
         hard = []
         for piece in new:
@@ -120,13 +124,13 @@ class ByteBpe:
             if rank is None:
                 hard.append((piece, content))
             else:  # a piece that is a token needs no merges
-                self.ids[piece], self.count[piece], self.back[piece] = str(rank), 1, content
+                self.ids[piece], self.back[piece] = str(rank), content
         for lo in range(0, len(hard), PIECES_PER_QUERY):
-            part = hard[lo:lo + PIECES_PER_QUERY]
-            tokens = [self.byte_rank[np.frombuffer(content, np.uint8)] for _, content in part]
-            for word, ids, n, content in self._query(ENCODE_SQL, tokens):
-                piece = part[word][0]
-                self.ids[piece], self.count[piece], self.back[piece] = ids, n, bytes.fromhex(content)
+            part, contents = zip(*hard[lo:lo + PIECES_PER_QUERY])
+            tokens = self.byte_rank[np.frombuffer(b"".join(contents), np.uint8)]
+            found = self._query(ENCODE_SQL, tokens, np.fromiter(map(len, contents), np.int64, len(contents)))
+            self.ids.update(zip(part, found["ids"], strict=True))
+            self.back.update(zip(part, found["content"], strict=True))
 
     def pieces(self, texts: list[str | None]) -> Iterator[list[str]]:
         """The pieces of each text, all of them learned."""
@@ -143,8 +147,9 @@ class ByteBpe:
     def decode(self, ids: list[np.ndarray]) -> list[bytes]:
         out = [b""] * len(ids)
         if sum(map(len, ids)):
-            for word, content in self._query(DECODE_SQL, ids):
-                out[word] = bytes.fromhex(content)
+            found = self._query(DECODE_SQL, np.concatenate(ids), np.array([len(x) for x in ids]))
+            for word, content in zip(found["word"], found["content"]):
+                out[word] = content
         return out
 
 
@@ -201,10 +206,12 @@ def token_digests(docs: DataFrame, rank_file: str) -> DataFrame:
         for batch in batches:
             for lo in range(0, batch.num_rows, 256):
                 part = batch.slice(lo, 256)
-                rows = [(sum(map(bpe.count.__getitem__, p)),
-                         hashlib.sha256(" ".join(map(bpe.ids.__getitem__, p)).encode()).hexdigest(),
-                         hashlib.sha256(b"".join(map(bpe.back.__getitem__, p))).hexdigest())
-                        for p in bpe.pieces(part.column("text").to_pylist())]
+                rows = []
+                for pieces in bpe.pieces(part.column("text").to_pylist()):
+                    ids = " ".join(map(bpe.ids.__getitem__, pieces)).encode()
+                    content = b"".join(map(bpe.back.__getitem__, pieces))
+                    rows.append((ids.count(b" ") + 1 if ids else 0, hashlib.sha256(ids).hexdigest(),
+                                 hashlib.sha256(content).hexdigest()))
                 yield pa.RecordBatch.from_arrays(
                     [part.column("doc_id"), *(pa.array(c) for c in zip(*rows))],
                     ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
