@@ -31,6 +31,7 @@ def _groups(seed=7):
     rows += [("neg", float(rnd.randint(-100, 100))) for _ in range(37)]
     rows += [("nulls", None), ("nulls", 2.0), ("nulls", None)]
     rows += [("allnull", None)]
+    rows += [(None, 4.0), (None, 7.0), (None, None)]
     return rows
 
 

@@ -62,7 +62,11 @@ def exact_quantiles(df: DataFrame, keys: Sequence[str], value: str,
               .withColumn("_n", F.sum("_block").over(Window.partitionBy(*keys)))
               .drop("_block"))
 
-    placed = (runs.join(blocks, ["_slice", *keys])
+    # NULL keys match each other, so they form a group as in any GROUP BY.
+    blocks = blocks.withColumnsRenamed({c: f"_its_{c}" for c in ["_slice", *keys]})
+    same_group = [F.col("_slice") == F.col("_its__slice"),
+                  *(F.col(k).eqNullSafe(F.col(f"_its_{k}")) for k in keys)]
+    placed = (runs.join(blocks, same_group)
               .withColumn("_end", F.col("_offset") + F.col("_upto"))
               .withColumn("_start", F.col("_end") - F.col("_w") + 1))
     start, end, n = F.col("_start"), F.col("_end"), F.col("_n")

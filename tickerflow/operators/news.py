@@ -148,7 +148,9 @@ def extract_articles(fetches: DataFrame, sources: DataFrame) -> DataFrame:
     rows = (fetches.join(fam, "source", "left")
             .withColumn("error", fetch_error()))
     text = F.when(F.col("error").isNull(), X.normalize_text(H.html_text(F.col("html"))))
-    return (rows.withColumn("content", clean_text(text, F.col("rule_family")))
+    # A column of its own: the cleaners read the text several times, it is normalised once.
+    return (rows.withColumn("_text", text)
+            .withColumn("content", clean_text(F.col("_text"), F.col("rule_family")))
             .select("page_id", "url", "source",
                     truncate_to_second("fetched_at").alias("scrape_time"),
                     "content", "error",
