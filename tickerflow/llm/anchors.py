@@ -16,11 +16,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickerflow.llm.tables import stored
 from tickerflow.llm.text_arrays import byte_values, mix, span_hashes, text_chunks, text_column, window_hashes, word_hashes, words
-from tickerflow.session import scratch_dir
 
 #: Classes of one gram that are compared in one piece; more are split into tiles.
 TILE_CLASSES = 20_000
@@ -86,6 +86,10 @@ def repeated_anchors(texts: DataFrame, kind: Repeats, repeated: str) -> DataFram
     ``repeated`` is the condition on a gram's ``n`` anchors, ``low`` and
     ``high`` doc_id. Returns gram, context (a hash), doc_id, text_key, place
     (in units), before and after (units of context on either side).
+
+    The repeated grams are stored before the join: between two plain tables
+    Spark splits the anchors of a very common gram over several tasks, which it
+    cannot do above an aggregate.
     """
     def anchored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -102,16 +106,12 @@ def repeated_anchors(texts: DataFrame, kind: Repeats, repeated: str) -> DataFram
                      pa.array((right - at).astype(np.int32))],
                     ["gram", "context", "doc_id", "text_key", "place", "before", "after"])
 
-    spark = texts.sparkSession
-    store = scratch_dir(spark, "anchors")
-    texts.mapInArrow(anchored, "gram long, context long, doc_id long, text_key long, place int, before int, "
-                               "after int").write.parquet(store)
-    anchors = spark.read.parquet(store)
-    shared = (anchors.groupBy("gram").agg(F.count("*").alias("n"), F.min("doc_id").alias("low"),
-                                          F.max("doc_id").alias("high")).where(repeated).select("gram"))
-    found = scratch_dir(spark, "repeated-anchors")
-    anchors.join(shared, "gram").write.parquet(found)
-    return spark.read.parquet(found)
+    anchors = stored(texts.mapInArrow(anchored, "gram long, context long, doc_id long, text_key long, place int, "
+                                                "before int, after int"), "anchors")
+    shared = stored(anchors.groupBy("gram").agg(F.count("*").alias("n"), F.min("doc_id").alias("low"),
+                                                F.max("doc_id").alias("high")).where(repeated).select("gram"),
+                    "repeated-grams")
+    return stored(anchors.join(shared, "gram"), "repeated-anchors")
 
 
 def compare_contexts(texts: DataFrame, classes: DataFrame, kind: Repeats,
@@ -125,7 +125,7 @@ def compare_contexts(texts: DataFrame, classes: DataFrame, kind: Repeats,
     doc_id, before, content) of whole grams, sorted by gram, and returns both
     extents of each row, zero where nothing is repeated.
     """
-    several = classes.groupBy("gram").count().where("count > 1")
+    several = stored(classes.groupBy("gram").count().where("count > 1"), "grams-of-several-classes")
     wanted = (classes.join(several, "gram")
               .groupBy("doc_id", "text_key")
               .agg(F.collect_list(F.struct("place", "gram", "context", "count")).alias("anchors")))
@@ -178,6 +178,23 @@ def compare_contexts(texts: DataFrame, classes: DataFrame, kind: Repeats,
                                             F.max("reach_after").alias("reach_after")))
 
 
+def repeat_spans(anchors: DataFrame, classes: DataFrame, extents: DataFrame, settled: Column) -> DataFrame:
+    """Spans of repeats in each text: doc_id, text_key, spans (array of start and end in units).
+
+    An anchor for which ``settled`` holds has its whole context repeated; the
+    others reach as far as ``extents`` says for their class. ``settled`` may use
+    the columns of ``classes`` beside those of ``anchors``.
+    """
+    reaches = stored(classes.join(extents, ["gram", "context"], "left")
+                     .fillna(0, ["reach_before", "reach_after"]), "reaches")
+    reach = lambda side: F.when(settled, F.col(side)).otherwise(F.col(f"reach_{side}"))
+    return (anchors.join(reaches, ["gram", "context"])
+            .select("doc_id", "text_key", (F.col("place") - reach("before")).alias("start"),
+                    (F.col("place") + reach("after")).alias("end"))
+            .where("start < end").groupBy("doc_id", "text_key")
+            .agg(F.collect_list(F.struct("start", "end")).alias("spans")))
+
+
 def whole_groups(batches: Iterator[pa.RecordBatch], keys: list[str], least_rows: int = 4000) -> Iterator[pa.Table]:
     """Sorted batches as tables that never split a group of equal ``keys``."""
     held: list[pa.RecordBatch] = []

@@ -17,7 +17,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickerflow.llm.anchors import Repeats, compare_contexts, covered_units, read_bytes, repeated_anchors
+from tickerflow.llm.anchors import Repeats, compare_contexts, covered_units, read_bytes, repeat_spans, repeated_anchors
+from tickerflow.llm.tables import stored
 from tickerflow.llm.text_arrays import text_column
 
 REPEATED_BYTES = Repeats(read=read_bytes, length=400, gram=64)
@@ -120,18 +121,12 @@ def repeated_spans(texts: DataFrame) -> DataFrame:
     """Spans covered by repeated strings: doc_id, text_key, spans (array of start and end in bytes)."""
     kind = REPEATED_BYTES
     anchors = repeated_anchors(texts, kind, "n > 1")
-    classes = anchors.groupBy("gram", "context").agg(
-        F.count("*").alias("n"), F.min(F.struct("doc_id", "text_key", "place")).alias("one"))
-    extents = compare_contexts(texts, classes.select("gram", "context", "one.*"), kind, _cut_bytes, _compare)
-    equal = F.col("n") > 1
-    whole = equal & (F.col("before") + F.col("after") >= kind.length)
-    reach = lambda own, side: F.when(whole, F.col(own)).otherwise(F.coalesce(side, F.lit(0)))
-    return (anchors.join(classes.select("gram", "context", "n"), ["gram", "context"])
-            .join(extents, ["gram", "context"], "left")
-            .select("doc_id", "text_key", (F.col("place") - reach("before", "reach_before")).alias("start"),
-                    (F.col("place") + reach("after", "reach_after")).alias("end"))
-            .where("start < end").groupBy("doc_id", "text_key")
-            .agg(F.collect_list(F.struct("start", "end")).alias("spans")))
+    classes = stored(anchors.groupBy("gram", "context")
+                     .agg(F.count("*").alias("n"), F.min(F.struct("doc_id", "text_key", "place")).alias("one"))
+                     .select("gram", "context", "n", "one.*"), "context-classes")
+    extents = compare_contexts(texts, classes.drop("n"), kind, _cut_bytes, _compare)
+    whole = (F.col("n") > 1) & (F.col("before") + F.col("after") >= kind.length)
+    return repeat_spans(anchors, classes.select("gram", "context", "n"), extents, whole)
 
 
 def _runs(covered: np.ndarray) -> int:

@@ -15,7 +15,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickerflow.llm.anchors import Repeats, compare_contexts, covered_units, read_words, repeated_anchors
+from tickerflow.llm.anchors import Repeats, compare_contexts, covered_units, read_words, repeat_spans, repeated_anchors
+from tickerflow.llm.tables import stored
 from tickerflow.llm.passage_index import PassageIndex
 from tickerflow.llm.text_arrays import text_column, words
 
@@ -56,16 +57,11 @@ def passage_spans(texts: DataFrame) -> DataFrame:
     """Words held by earlier documents: doc_id, text_key, spans (array of start and end in words)."""
     kind = REPEATED_WORDS
     anchors = repeated_anchors(texts, kind, "low < high")
-    classes = anchors.groupBy("gram", "context").agg(F.min(F.struct("doc_id", "text_key", "place")).alias("one"))
-    extents = compare_contexts(texts, classes.select("gram", "context", "one.*"), kind, _cut_words, _compare)
-    copied = F.col("doc_id") > F.col("first_id")
-    reach = lambda own, side: F.when(copied, F.col(own)).otherwise(F.coalesce(side, F.lit(0)))
-    return (anchors.join(classes.select("gram", "context", F.col("one.doc_id").alias("first_id")), ["gram", "context"])
-            .join(extents, ["gram", "context"], "left")
-            .select("doc_id", "text_key", (F.col("place") - reach("before", "reach_before")).alias("start"),
-                    (F.col("place") + reach("after", "reach_after")).alias("end"))
-            .where("start < end").groupBy("doc_id", "text_key")
-            .agg(F.collect_list(F.struct("start", "end")).alias("spans")))
+    classes = stored(anchors.groupBy("gram", "context").agg(F.min(F.struct("doc_id", "text_key", "place")).alias("one"))
+                     .select("gram", "context", "one.*"), "context-classes")
+    extents = compare_contexts(texts, classes, kind, _cut_words, _compare)
+    return repeat_spans(anchors, classes.select("gram", "context", F.col("doc_id").alias("first_id")), extents,
+                        F.col("doc_id") > F.col("first_id"))
 
 
 def _keep_words(data: np.ndarray, spans: pa.StructScalar | None) -> tuple[int, int, bytes]:
