@@ -8,6 +8,7 @@ import re
 
 import numpy as np
 import pytest
+from conftest import data_root
 from pyspark.sql import functions as F
 
 from tickerflow.llm.anchors import covered_units
@@ -17,7 +18,7 @@ from tickerflow.llm.embedding_links import link_embeddings
 from tickerflow.llm.jaccard_join import near_copies
 from tickerflow.llm.nearest_neighbours import nearest_neighbours
 from tickerflow.llm.preference_format import format_preferences
-from tickerflow.llm.quality import score_quality
+from tickerflow.llm.quality import in_fold, score_quality
 from tickerflow.llm.repeated_bytes import remove_repeated_bytes, repeat_extents
 from tickerflow.llm.repeated_passages import earlier_extents, remove_repeated_passages
 from tickerflow.llm.source_mix import draw_mixture, mix_documents
@@ -172,6 +173,17 @@ def test_scores_on_held_out_documents(spark, sf001, nothing):
     assert {r["score"] for r in score_quality(texts.limit(5), none).collect()} == {0.5}
 
 
+def test_toxicity_on_held_out_documents(spark):
+    # The largest tables: the smaller ones hold out six toxic documents or fewer.
+    root = data_root("sf0.1")
+    labels = spark.read.parquet(f"{root}/labels.parquet")
+    scored = score_toxicity(spark.read.parquet(f"{root}/documents.parquet"), labels)
+    rejected = (F.col("toxicity") >= 0.5).cast("int")
+    shares = dict(scored.where(in_fold(F.col("doc_id"), 5, 0)).join(labels.select("doc_id", "toxic"), "doc_id")
+                  .groupBy("toxic").agg(F.avg(rejected)).collect())
+    assert shares[1] > 0.85 and shares[0] < 0.02, shares
+
+
 @pytest.fixture(scope="module")
 def vectors(spark):
     draw = np.random.default_rng(2)
