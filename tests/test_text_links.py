@@ -50,6 +50,13 @@ def test_malformed_declaration_keeps_the_text_before_it(page):
     assert H.visible_text(page).startswith("kept")
 
 
+@pytest.mark.parametrize("declaration", ["<![foo[x]]>", "<![ x]>", "<![]>"])  # made-up malformed declarations
+def test_malformed_declaration_keeps_text_and_links_after_it(declaration):
+    page = f"<p>a</p><p>b</p>{declaration}<p>c</p><a href='/k'>d</a>"
+    assert H.visible_text(page) == "abcd"
+    assert H.anchor_hrefs(page) == ["/k"]
+
+
 def test_unclosed_tags_take_linear_time():
     page = H.scan("<nav><p>" + "<p>word" * 50_000 + "<a href='x'>" + "</nav><a href='y'>")
     assert page.anchors == [("x", True), ("y", False)]

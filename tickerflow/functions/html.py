@@ -34,6 +34,13 @@ class PageScan(HTMLParser):
         self.text: list[str] = []
         self.anchors: list[tuple[str, bool]] = []
 
+    def parse_html_declaration(self, i):
+        """Skip a declaration that the standard parser rejects, as browsers do, and read on after it."""
+        try:
+            return super().parse_html_declaration(i)
+        except AssertionError:
+            return self.parse_bogus_comment(i)
+
     def _inside(self, names) -> bool:
         return any(self.open[t] for t in names)
 
@@ -70,13 +77,8 @@ def scan(html: str | None) -> PageScan | None:
     if html is None:
         return None
     parser = PageScan()
-    try:
-        parser.feed(html)
-        parser.close()
-    except AssertionError:
-        # The standard parser raises this on some malformed declarations; the
-        # page keeps what was read before it.
-        pass
+    parser.feed(html)
+    parser.close()
     return parser
 
 
