@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import base64
 import hashlib
 import random
 import re
@@ -12,7 +13,7 @@ from conftest import data_root
 from pyspark.sql import functions as F
 
 from tickerflow.llm.anchors import covered_units
-from tickerflow.llm.byte_bpe import decode_documents, default_rank_file, encode_documents
+from tickerflow.llm.byte_bpe import decode_documents, default_rank_file, encode_documents, token_digests
 from tickerflow.llm.components import connected_components
 from tickerflow.llm.embedding_links import link_embeddings
 from tickerflow.llm.jaccard_join import near_copies
@@ -163,6 +164,19 @@ def test_encoding_round_trip(docs, nothing):
     assert encode_documents(nothing, default_rank_file()).count() == 0
 
 
+def test_decoded_digest_shows_what_the_ids_stand_for(spark, tmp_path):
+    # Made-up ranks with a fault: "ab" and "cd" share an id, so neither can be decoded.
+    tokens = [*((bytes([b]), b) for b in range(256)), (b"ab", 256), (b"cd", 256)]
+    path = tmp_path / "ranks"
+    path.write_text("".join(f"{base64.b64encode(t).decode()} {rank}\n" for t, rank in tokens))
+    texts = ["ab", "xy", "", None]
+    got = {r["doc_id"]: r for r in token_digests(
+        spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), str(path)).collect()}
+    same = [got[i]["decoded_sha256"] == hashlib.sha256((t or "").encode()).hexdigest() for i, t in enumerate(texts)]
+    assert same == [False, True, True, True]
+    assert [got[i]["n_tokens"] for i in range(4)] == [1, 2, 0, 0]
+
+
 def test_scores_on_held_out_documents(spark, sf001, nothing):
     texts = spark.read.parquet(f"{sf001}/documents.parquet")
     labels = spark.read.parquet(f"{sf001}/labels.parquet")

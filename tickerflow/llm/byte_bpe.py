@@ -3,8 +3,8 @@
 A text is cut into pieces by the tokenizer's split pattern. Each task sends the
 pieces it has not met yet to DuckDB as rows of (word, position, token); a
 recursive query joins neighbours with the merge table and contracts every
-word's leftmost pair of least rank until none is left, and an ordered
-aggregation joins the bytes of the resulting tokens again.
+word's leftmost pair of least rank until none is left. Decoding looks up the
+bytes of each token id and joins them in an ordered aggregation.
 """
 
 from __future__ import annotations
@@ -24,6 +24,7 @@ RANK_FILE = "byte_bpe_50k.tiktoken"
 #: Pieces that a worker remembers; beyond them it starts afresh.
 MAX_REMEMBERED = 800_000
 PIECES_PER_QUERY = 50_000
+TOKENS_PER_QUERY = 500_000
 
 #: A token's place is its word in the upper 32 bits and its position in the lower ones, so one key sorts all.
 ENCODE_SQL = """
@@ -45,13 +46,9 @@ WITH RECURSIVE step(place, token, done) AS (
       FROM live LEFT JOIN best USING (word))
     SELECT place, CASE WHEN place = chosen THEN merged ELSE token END, chosen IS NULL
     FROM found WHERE chosen IS NULL OR before IS DISTINCT FROM chosen)
-), words AS (
-  SELECT place >> 32 AS word, list({'id': token, 'hex': hex} ORDER BY place) AS tokens
-  FROM step JOIN vocabulary USING (token) WHERE done GROUP BY word
 )
-SELECT array_to_string(list_transform(tokens, lambda t: t.id), ' ') AS ids,
-       unhex(array_to_string(list_transform(tokens, lambda t: t.hex), '')) AS content
-FROM words ORDER BY word
+SELECT string_agg(token, ' ' ORDER BY place) AS ids
+FROM step WHERE done GROUP BY place >> 32 ORDER BY place >> 32
 """
 
 DECODE_SQL = """
@@ -96,7 +93,6 @@ class ByteBpe:
         self._table("vocabulary", token=pa.array(self.rank_of.values(), pa.int32()),
                     hex=pa.array([t.hex() for t in self.rank_of]))
         self.ids: dict[str, str] = {}
-        self.back: dict[str, bytes] = {}
 
     def _table(self, name: str, **columns: pa.Array) -> None:
         self.duck.register("given", pa.table(columns))
@@ -111,11 +107,10 @@ class ByteBpe:
         return self.duck.sql(sql).to_arrow_table().to_pydict()
 
     def learn(self, pieces: set[str]) -> None:
-        """Encode and decode pieces not met before, and remember the results."""
+        """Encode pieces not met before, and remember their ids."""
         new = pieces.difference(self.ids)
         if len(self.ids) + len(new) > MAX_REMEMBERED:
             self.ids.clear()
-            self.back.clear()
             new = pieces
         hard = []
         for piece in new:
@@ -124,13 +119,12 @@ class ByteBpe:
             if rank is None:
                 hard.append((piece, content))
             else:  # a piece that is a token needs no merges
-                self.ids[piece], self.back[piece] = str(rank), content
+                self.ids[piece] = str(rank)
         for lo in range(0, len(hard), PIECES_PER_QUERY):
             part, contents = zip(*hard[lo:lo + PIECES_PER_QUERY])
             tokens = self.byte_rank[np.frombuffer(b"".join(contents), np.uint8)]
             found = self._query(ENCODE_SQL, tokens, np.fromiter(map(len, contents), np.int64, len(contents)))
             self.ids.update(zip(part, found["ids"], strict=True))
-            self.back.update(zip(part, found["content"], strict=True))
 
     def pieces(self, texts: list[str | None]) -> Iterator[list[str]]:
         """The pieces of each text, all of them learned."""
@@ -145,11 +139,15 @@ class ByteBpe:
             yield from split
 
     def decode(self, ids: list[np.ndarray]) -> list[bytes]:
+        """The bytes that each array of ids stands for; long ones are joined from several queries."""
         out = [b""] * len(ids)
-        if sum(map(len, ids)):
-            found = self._query(DECODE_SQL, np.concatenate(ids), np.array([len(x) for x in ids]))
+        ends = np.cumsum([0, *map(len, ids)])
+        tokens = np.concatenate([np.zeros(0, np.int32), *ids])
+        for lo in range(0, len(tokens), TOKENS_PER_QUERY):
+            hi = lo + TOKENS_PER_QUERY
+            found = self._query(DECODE_SQL, tokens[lo:hi], np.diff(ends.clip(lo, hi)))
             for word, content in zip(found["word"], found["content"]):
-                out[word] = content
+                out[word] += content
         return out
 
 
@@ -198,7 +196,7 @@ def decode_documents(encoded: DataFrame, rank_file: str) -> DataFrame:
 
 
 def token_digests(docs: DataFrame, rank_file: str) -> DataFrame:
-    """Token count and SHA-256 of the ids and of the decoded bytes, for each row of ``docs``."""
+    """Token count and SHA-256 of the ids and of the bytes decoded from them, for each row of ``docs``."""
     ranks = docs.sparkSession.sparkContext.broadcast(read_ranks(rank_file))
 
     def digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -206,12 +204,10 @@ def token_digests(docs: DataFrame, rank_file: str) -> DataFrame:
         for batch in batches:
             for lo in range(0, batch.num_rows, 256):
                 part = batch.slice(lo, 256)
-                rows = []
-                for pieces in bpe.pieces(part.column("text").to_pylist()):
-                    ids = " ".join(map(bpe.ids.__getitem__, pieces)).encode()
-                    content = b"".join(map(bpe.back.__getitem__, pieces))
-                    rows.append((ids.count(b" ") + 1 if ids else 0, hashlib.sha256(ids).hexdigest(),
-                                 hashlib.sha256(content).hexdigest()))
+                listed = [" ".join(map(bpe.ids.__getitem__, p)) for p in bpe.pieces(part.column("text").to_pylist())]
+                ids = [np.fromstring(x, np.int32, sep=" ") for x in listed]
+                rows = [(len(i), hashlib.sha256(x.encode()).hexdigest(), hashlib.sha256(content).hexdigest())
+                        for i, x, content in zip(ids, listed, bpe.decode(ids), strict=True)]
                 yield pa.RecordBatch.from_arrays(
                     [part.column("doc_id"), *(pa.array(c) for c in zip(*rows))],
                     ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
