@@ -142,6 +142,20 @@ def test_mix_meets_targets(docs, nothing):
     assert mix_documents(nothing).count() == 0
 
 
+def test_mix_interleaves_its_sources(spark):
+    # Made-up documents of ten words each.
+    docs = spark.createDataFrame([(i, "w " * 10, "abc"[i % 3]) for i in range(300)], "doc_id long, text string, source string")
+    mixed = mix_documents(docs).collect()
+    target = {r["source"]: r["target"] for r in mixed}
+    finish = [r["finish"] for r in mixed if r["finish"] is not None]
+    assert finish == sorted(finish)
+    served = dict.fromkeys(target, 0)
+    for r in draw_mixture(docs).collect():
+        served[r["source"]] += len(WORD.findall(r["text"]))
+        shares = [served[s] / target[s] for s in target]
+        assert max(shares) - min(shares) <= 10 / min(target.values()) + 1e-9
+
+
 def test_preference_pairs_share_their_prompt(spark):
     # Made-up chat turns for the test.
     turn = lambda n, role, text: (n, role, text)

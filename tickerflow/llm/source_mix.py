@@ -5,7 +5,8 @@ are served at most ``max_repeats`` times over; a document's virtual finish
 time is the number of source words served up to its end, divided by the
 source's target. All queues reach virtual time 1 together, when the words
 served add up to the total budget: the mix ends there, and the document in
-service at that moment contributes the words served so far.
+service at that moment contributes the words served so far. The mix is sorted
+by finish time, so every stretch of it holds the sources in their shares.
 """
 
 from __future__ import annotations
@@ -69,7 +70,7 @@ def served_words(docs: DataFrame, weights=WEIGHTS, budget: float = BUDGET,
 
     Keeps all rows of ``docs`` (doc_id, source, size; rows may repeat).
     ``finish`` is the virtual finish time of its last served copy, null when
-    nothing is taken. Running sums are made in two steps, within slots of the
+    nothing is taken, and ``end`` the source words up to its end. Running sums are made in two steps, within slots of the
     hashed order and over the slots, so no source sits in one task.
     """
     targets = source_targets(docs, weights, budget, max_repeats)
@@ -106,7 +107,7 @@ def served_words(docs: DataFrame, weights=WEIGHTS, budget: float = BUDGET,
     taken = sum((served_in(c) for c in copies), F.lit(0)).cast("long")
     finish = F.coalesce(*[finish_of(c) for c in reversed(copies)], F.lit(None).cast("double"))
     return (queued.withColumn("taken", taken).withColumn("finish", finish)
-            .drop("draw", "slot", "its_source", "its_slot", "slot_start", "end_in_slot", "end", "n_docs"))
+            .drop("draw", "slot", "its_source", "its_slot", "slot_start", "end_in_slot", "n_docs"))
 
 
 def mix_documents(docs: DataFrame) -> DataFrame:
@@ -115,22 +116,28 @@ def mix_documents(docs: DataFrame) -> DataFrame:
     Returns doc_id, source, size, source_size, target, taken and finish. A
     null text counts no words, a null source is a source of its own, an empty
     table gives an empty result, other columns are ignored, and repeated rows
-    each take their own place.
+    each take their own place. Rows are sorted by finish, those that give
+    nothing last.
     """
-    return served_words(docs.select("doc_id", "source", word_count(F.col("text")).alias("size")))
+    served = served_words(docs.select("doc_id", "source", word_count(F.col("text")).alias("size")))
+    # The second key spreads the rows without a finish time over tasks.
+    return served.drop("end").orderBy(F.col("finish").asc_nulls_last(), "doc_id")
 
 
 def draw_mixture(docs: DataFrame) -> DataFrame:
     """The mixed corpus itself, with the columns of ``docs`` (doc_id, text and source among them).
 
     A document taken twice appears twice, one taken in part ends at its last
-    taken word, and one of which nothing is taken is left out.
+    taken word, and one of which nothing is taken is left out. Copies are
+    sorted by their own virtual finish time.
     """
     size = word_count(F.col("text"))
     served = served_words(docs.select("doc_id", "source", size.alias("size"), F.struct("*").alias("row")))
     copies = (served.where(F.col("taken") > 0)
               .withColumn("copy", F.explode(F.sequence(F.lit(0), F.floor((F.col("taken") - 1) / F.col("size")))))
-              .withColumn("words", F.least(F.col("size"), F.col("taken") - F.col("copy") * F.col("size")).cast("int")))
+              .withColumn("words", F.least(F.col("size"), F.col("taken") - F.col("copy") * F.col("size")).cast("int"))
+              .withColumn("finish", F.least((F.col("end") + F.col("copy") * F.col("source_size")) / F.col("target"), F.lit(1.0)))
+              .orderBy("finish", "doc_id"))
     text = F.col("row.text")
     part = F.array_join(F.slice(F.split(F.regexp_replace(text, r"^[\x20\x09-\x0D]+", ""), r"[\x20\x09-\x0D]+"),
                                 F.lit(1), F.col("words")), " ")
