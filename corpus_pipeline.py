@@ -24,10 +24,14 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The first document of each group of near copies; rows without an id stay."""
+    """The first document of each group of near copies; rows without an id stay.
+
+    Where rows share an id, each different text of a kept id stays and equal
+    ones become one row; an id that copies an earlier one goes with all its rows.
+    """
     first = near_copies(docs).where("doc_id = component_id").select("doc_id").distinct()
-    same_id = Window.partitionBy("doc_id").orderBy("text")
-    named = (docs.join(first, "doc_id", "left_semi").withColumn("_nth", F.row_number().over(same_id))
+    same_row = Window.partitionBy("doc_id", "text").orderBy("text")
+    named = (docs.join(first, "doc_id", "left_semi").withColumn("_nth", F.row_number().over(same_row))
              .where("_nth = 1").select(*docs.columns))
     return named.union(docs.where("doc_id is null"))
 

@@ -10,6 +10,7 @@ import re
 import numpy as np
 import pytest
 from conftest import data_root
+from corpus_pipeline import drop_near_copies
 from pyspark.sql import functions as F
 
 from tickerflow.llm.anchors import covered_units
@@ -74,6 +75,14 @@ def test_near_copies_equal_brute_force(docs, rows, nothing):
     assert near_copies(nothing).count() == 0
 
 
+def test_different_texts_of_one_id_stay(spark):
+    # Made-up rows: one id with two texts, one of them twice, and a copy under a later id.
+    one, other = (" ".join(f"{c}{i}" for i in range(40)) for c in "xy")
+    table = spark.createDataFrame([(1, one), (1, other), (1, other), (2, one), (None, one)], "doc_id long, text string")
+    kept = [tuple(r) for r in drop_near_copies(spark, table, "").collect()]
+    assert sorted(kept, key=str) == sorted([(1, one), (1, other), (None, one)], key=str)
+
+
 def test_repeated_bytes_equal_brute_force(docs, rows, nothing):
     texts = [(t or "").encode() for _, t, *_ in rows]
     places = {}
