@@ -24,7 +24,8 @@ from tickerflow.llm.quality import in_fold, score_quality
 from tickerflow.llm.repeated_bytes import remove_repeated_bytes, repeat_extents
 from tickerflow.llm.repeated_passages import earlier_extents, remove_repeated_passages
 from tickerflow.llm.source_mix import draw_mixture, mix_documents
-from tickerflow.llm.toxicity import score_toxicity
+from tickerflow.llm.text_arrays import word_hashes
+from tickerflow.llm.toxicity import document_frequencies, score_toxicity
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 SCHEMA = "doc_id long, text string, source string, slot int"
@@ -221,6 +222,14 @@ def test_toxicity_on_held_out_documents(spark):
     assert shares[1] > 0.85 and shares[0] < 0.02, shares
 
 
+def test_word_frequencies_cover_every_document(spark):
+    # Made-up texts: a sample of one in a thousand would miss the rare word.
+    texts = spark.range(5000).select(F.when(F.col("id") == 4321, "Rare common").otherwise("common common").alias("text"))
+    data = np.frombuffer(b"rare common unseen", np.uint8)
+    found = np.sort(word_hashes(data, np.array([0, 5, 12]), np.array([4, 11, 18])))
+    assert sorted(document_frequencies(texts.repartition(7), found)) == [0, 1, 5000]
+
+
 @pytest.fixture(scope="module")
 def vectors(spark):
     draw = np.random.default_rng(2)

@@ -22,9 +22,6 @@ from pyspark.sql import functions as F
 from tickerflow.llm.tables import stored
 from tickerflow.llm.text_arrays import byte_values, mix, span_hashes, text_chunks, text_column, window_hashes, word_hashes, words
 
-#: Classes of one gram that are compared in one piece; more are split into tiles.
-TILE_CLASSES = 20_000
-
 
 def read_bytes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return byte_values(data), offsets
@@ -37,11 +34,16 @@ def read_words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nd
 
 @dataclass(frozen=True)
 class Repeats:
-    """What counts as a repeat: units, the least length, and the gram length of anchors."""
+    """What counts as a repeat: units, the least length, and the gram length of anchors.
+
+    ``tile`` classes of one gram are compared in one piece; more are split into
+    tiles of two such parts, so a task's memory does not grow with a gram.
+    """
 
     read: Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]
     length: int
     gram: int
+    tile: int = 20_000
 
     @property
     def before(self) -> int:
@@ -156,7 +158,7 @@ def compare_contexts(texts: DataFrame, classes: DataFrame, kind: Repeats,
     travelling = (texts.join(wanted, ["doc_id", "text_key"]).dropDuplicates(["doc_id", "text_key"])
                   .select("doc_id", "text", "anchors")
                   .mapInArrow(contexts, "gram long, context long, count long, doc_id long, before int, content binary"))
-    parts = F.ceil(F.col("count") / TILE_CLASSES).cast("int")
+    parts = F.ceil(F.col("count") / kind.tile).cast("int")
     tiled = (travelling.withColumn("parts", parts)
              .withColumn("part", F.pmod(F.xxhash64("context"), "parts").cast("int"))
              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))

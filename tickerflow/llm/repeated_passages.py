@@ -20,8 +20,11 @@ from tickerflow.llm.tables import stored
 from tickerflow.llm.passage_index import PassageIndex
 from tickerflow.llm.text_arrays import text_column, words
 
-REPEATED_WORDS = Repeats(read=read_words, length=50, gram=10)
+REPEATED_WORDS = Repeats(read=read_words, length=50, gram=10, tile=5_000)
 BLOCK_WORDS = 10
+#: Passages per index where their grams allow it, and passages whose windows are searched together.
+INDEXED_AT_ONCE = 2_000
+SEARCHED_AT_ONCE = 2_000
 
 
 def _cut_words(_data: np.ndarray, values: np.ndarray, left: np.ndarray, right: np.ndarray) -> list[bytes]:
@@ -30,27 +33,42 @@ def _cut_words(_data: np.ndarray, values: np.ndarray, left: np.ndarray, right: n
 
 
 def earlier_extents(passages: list[bytes], before: np.ndarray, doc_ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """How far windows that a passage of a smaller doc_id also holds reach around each anchor."""
+    """How far windows that a passage of a smaller doc_id also holds reach around each anchor.
+
+    All passages go into one index and are then searched a few at a time.
+    """
     length = REPEATED_WORDS.length
-    values = np.frombuffer(b"".join(passages), np.uint64)
     sizes = np.array([len(p) // 8 for p in passages])
     bounds = np.concatenate([[0], np.cumsum(sizes)])
-    index = PassageIndex(values, bounds, BLOCK_WORDS)
-    windows = np.maximum(sizes - length + 1, 0)
-    passage = np.repeat(np.arange(len(passages)), windows)
-    shift = np.arange(len(passage)) - np.repeat(np.cumsum(windows) - windows, windows)
-    owner = index.least(doc_ids, *index.search(bounds[passage] + shift, length // BLOCK_WORDS))
-    taken = owner < doc_ids[passage]
-    passage, shift = passage[taken], shift[taken]
+    index = PassageIndex(np.frombuffer(b"".join(passages), np.uint64), bounds, BLOCK_WORDS)
     reach_before, reach_after = np.zeros(len(passages), np.int64), np.zeros(len(passages), np.int64)
-    np.maximum.at(reach_before, passage, before[passage] - shift)
-    np.maximum.at(reach_after, passage, shift + length - before[passage])
+    for lo in range(0, len(passages), SEARCHED_AT_ONCE):
+        windows = np.maximum(sizes[lo:lo + SEARCHED_AT_ONCE] - length + 1, 0)
+        passage = lo + np.repeat(np.arange(len(windows)), windows)
+        shift = np.arange(len(passage)) - np.repeat(np.cumsum(windows) - windows, windows)
+        owner = index.least(doc_ids, *index.search(bounds[passage] + shift, length // BLOCK_WORDS))
+        taken = owner < doc_ids[passage]
+        passage, shift = passage[taken], shift[taken]
+        np.maximum.at(reach_before, passage, before[passage] - shift)
+        np.maximum.at(reach_after, passage, shift + length - before[passage])
     return reach_before, reach_after
 
 
 def _compare(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    return earlier_extents(rows.column("content").to_pylist(), rows.column("before").to_numpy().astype(np.int64),
-                           rows.column("doc_id").to_numpy())
+    """Extents for ``rows`` sorted by gram, from indexes of about INDEXED_AT_ONCE passages.
+
+    Passages of one gram always share an index.
+    """
+    gram = rows.column("gram").to_numpy()
+    ends = np.append(np.flatnonzero(gram[1:] != gram[:-1]) + 1, len(gram))
+    found, lo = [], 0
+    while lo < len(gram):
+        hi = int(ends[min(np.searchsorted(ends, lo + INDEXED_AT_ONCE), len(ends) - 1)])
+        part = rows.slice(lo, hi - lo)
+        found.append(earlier_extents(part.column("content").to_pylist(), part.column("before").to_numpy().astype(np.int64),
+                                     part.column("doc_id").to_numpy()))
+        lo = hi
+    return tuple(np.concatenate(side) for side in zip(*found))
 
 
 def passage_spans(texts: DataFrame) -> DataFrame:

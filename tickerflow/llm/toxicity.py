@@ -1,7 +1,7 @@
 """Toxicity scores by non-negative positive-unlabelled learning.
 
-Confirmed toxic texts and a plain sample of the corpus are all the classifier
-sees. With the share of toxic texts known, the risk on clean text is the risk
+The classifier is fitted on confirmed toxic texts and a plain sample of the
+corpus; which words it looks at depends on their frequency in all documents. With the share of toxic texts known, the risk on clean text is the risk
 on the sample less what its toxic part adds; where that estimate would fall
 below zero, training steps back from it instead of overfitting.
 """
@@ -64,29 +64,57 @@ class WordModel:
         return 1 / (1 + np.exp(-total.clip(-30, 30)))
 
 
-def choose_words(positive: list[np.ndarray], unlabelled: list[np.ndarray], limit: int) -> np.ndarray:
-    """Words that confirmed texts hold clearly more often than the corpus does."""
+def frequent_words(positive: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Words that several confirmed texts hold, sorted, and how many texts hold each."""
+    if not positive:
+        return np.zeros(0, np.uint64), np.zeros(0, np.int64)
     found, counts = np.unique(np.concatenate(positive), return_counts=True)
     often = counts >= max(3, len(positive) // 1000)
-    found, counts = found[often], counts[often]
+    return found[often], counts[often]
+
+
+def document_frequencies(docs: DataFrame, found: np.ndarray) -> np.ndarray:
+    """How many of all ``docs`` hold each of the sorted words ``found``.
+
+    Each task counts its own documents first; one row per word reaches the driver.
+    """
     if not len(found):
-        return found
-    everywhere = np.concatenate(unlabelled)
-    at = np.searchsorted(found, everywhere).clip(max=len(found) - 1)
-    there = np.bincount(at[found[at] == everywhere], minlength=len(found))
-    p, u = counts / len(positive), (there + 1) / (len(unlabelled) + 1)
-    pooled = (counts + there + 1) / (len(positive) + len(unlabelled) + 1)
-    surplus = (p - u) / np.sqrt(pooled * (1 / len(positive) + 1 / len(unlabelled)))
-    return np.sort(found[np.argsort(-surplus)[:limit][np.sort(-surplus)[:limit] < -MIN_SURPLUS]])
+        return np.zeros(0, np.int64)
+
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(len(found), np.int64)
+        for batch in batches:
+            for _, data, offsets in text_chunks(text_column(batch)):
+                starts, ends, first = words(data, offsets, LETTERS)
+                hashes = word_hashes(data, starts, ends, lower=True)
+                at = np.searchsorted(found, hashes).clip(max=len(found) - 1)
+                hit = np.flatnonzero(found[at] == hashes)
+                owner = np.repeat(np.arange(len(offsets) - 1), np.diff(first))
+                total += np.bincount(np.unique(owner[hit] * len(found) + at[hit]) % len(found), minlength=len(found))
+        held = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(held), pa.array(total[held])], ["word", "n"])
+
+    rows = docs.select("text").mapInArrow(counted, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")).toArrow()
+    there = np.zeros(len(found), np.int64)
+    there[rows.column("word").to_numpy()] = rows.column("n").to_numpy()
+    return there
+
+
+def choose_words(found: np.ndarray, counts: np.ndarray, n_positive: int, there: np.ndarray, n_docs: int,
+                 limit: int) -> np.ndarray:
+    """Words that confirmed texts hold clearly more often than the corpus does."""
+    p, u = counts / max(n_positive, 1), (there + 1) / (n_docs + 1)
+    pooled = (counts + there + 1) / (n_positive + n_docs + 1)
+    surplus = (p - u) / np.sqrt(pooled * (1 / max(n_positive, 1) + 1 / max(n_docs, 1)))
+    best = np.argsort(-surplus, kind="stable")[:limit]
+    return np.sort(found[best[surplus[best] > MIN_SURPLUS]])
 
 
-def fit_positive_unlabelled(positive: list[np.ndarray], unlabelled: list[np.ndarray], prior: float) -> WordModel:
+def fit_positive_unlabelled(positive: list[np.ndarray], unlabelled: list[np.ndarray], prior: float,
+                            vocabulary: np.ndarray) -> WordModel:
     """Minimise the non-negative risk of a linear classifier with logistic loss."""
     start_bias = float(np.log(prior / (1 - prior))) if 0 < prior < 1 else -5.0
-    if not positive or not unlabelled:
-        return WordModel(np.zeros(0, np.uint64), np.zeros(0), start_bias)
-    vocabulary = choose_words(positive, unlabelled, MAX_WORDS)
-    if not len(vocabulary):
+    if not positive or not unlabelled or not len(vocabulary):
         return WordModel(vocabulary, np.zeros(0), start_bias)
 
     def presence(sets: list[np.ndarray]) -> np.ndarray:
@@ -116,13 +144,17 @@ def fit_positive_unlabelled(positive: list[np.ndarray], unlabelled: list[np.ndar
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, folds: int = 5, held_out: int = 0) -> WordModel:
-    """Learn from the labels outside the held-out fold; the samples have a fixed bound."""
+    """Learn from the labels outside the held-out fold.
+
+    At most about MAX_POSITIVE confirmed and MAX_UNLABELLED other texts take
+    part in the fit; how common their words are is counted over all documents.
+    """
     known = (labels.where(F.col("toxic").isNotNull() & ~in_fold(F.col("doc_id"), folds, held_out))
              .groupBy("doc_id").agg(F.max("toxic").alias("toxic")))
     n_known, n_toxic = known.agg(F.count("*"), F.coalesce(F.sum("toxic"), F.lit(0))).first()
     n_docs = docs.count()
     if not n_toxic:
-        return fit_positive_unlabelled([], [], 0.0)
+        return fit_positive_unlabelled([], [], 0.0, np.zeros(0, np.uint64))
     share = lambda bound, of: F.pmod(F.xxhash64(F.lit("sample"), "doc_id"), F.lit(1 << 20)) < int(
         min(1.0, bound / max(of, 1)) * (1 << 20))
     texts = docs.select("doc_id", "text")
@@ -134,8 +166,10 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, folds: int = 5, held_out: i
     rows = positive.union(unlabelled).mapInArrow(_sampled_words, "positive boolean, words binary").toArrow()
     sets = [np.frombuffer(w.as_buffer(), np.uint64) for w in rows.column("words")]
     marks = rows.column("positive").to_pylist()
-    return fit_positive_unlabelled([s for s, m in zip(sets, marks) if m],
-                                   [s for s, m in zip(sets, marks) if not m], n_toxic / n_known)
+    confirmed_sets = [s for s, m in zip(sets, marks) if m]
+    found, counts = frequent_words(confirmed_sets)
+    vocabulary = choose_words(found, counts, len(confirmed_sets), document_frequencies(docs, found), n_docs, MAX_WORDS)
+    return fit_positive_unlabelled(confirmed_sets, [s for s, m in zip(sets, marks) if not m], n_toxic / n_known, vocabulary)
 
 
 def score_toxicity(docs: DataFrame, labels: DataFrame, folds: int = 5, held_out: int = 0) -> DataFrame:
