@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from tickerflow import schemas
 from tickerflow.operators.payloads import loadable_records, payload_rows, quarantine, quarantine_by_hour
 from tickerflow.operators.prices import canonical_prices
@@ -45,7 +47,7 @@ def test_each_response_is_loaded_or_quarantined(spark):
         good.replace('"', "'"): False,
         good + " trailing": False,
         good + ", {}": False,
-        good.replace('"rank": 1', '"rank": 1, "rank": 2'): False,
+        good + "}{": False,
         good.replace("2.0", "NaN"): False,
         good[:-5]: False,
         "": False,
@@ -60,6 +62,17 @@ def test_each_response_is_loaded_or_quarantined(spark):
     assert payload_rows(payloads).count() == 1
 
 
+def test_large_bodies_and_repeated_keys_load(spark):
+    # Made-up responses whose record repeats a key; one is far longer than any page.
+    start = '{"status": {"error_code": 0}, "result": {"rows": [{"id": "a", "symbol": "AAA", "rank": 1, "rank": 2, "tags": ["'
+    tag = F.repeat(F.lit("x"), F.when(F.col("id") == 1, 30_000_000).otherwise(1).cast("int"))
+    at = F.lit("2026-01-05").cast("timestamp_ntz")
+    payloads = spark.range(2).select(at.alias("batch_ts"), at.alias("landed_at"),
+                                     F.concat(F.lit(start), tag, F.lit('"]}]}}')).alias("body"))
+    assert [r["rank"] for r in loadable_records(payloads).collect()] == [2, 2]
+    assert quarantine(payloads).count() == 0
+
+
 def test_hourly_pick_prefers_rank_then_id_then_latest_landing(spark):
     day, at = dt.date(2026, 1, 5), dt.datetime(2026, 1, 5)
     late = at + dt.timedelta(hours=2)

@@ -48,13 +48,18 @@ def test_scan_reads_only_needed_columns(spark):
 
 def test_feed_body_parsed_once(spark):
     plan = _plan(feed.run_hourly_price_load(spark, data_root("sf0.01")))
-    assert plan.count("from_json(") == 1
+    assert plan.count("from_json(StructField(status") == 1
 
 
-def test_hot_group_quantiles_spread_by_range(spark):
+def test_hot_group_quantiles_spread_by_range(spark, monkeypatch):
+    from tickerflow.functions import quantiles
+
+    sliced = []
+    monkeypatch.setattr(quantiles, "materialize", lambda df: sliced.append(df) or df)
     plan = _plan(market.run_daily_quartiles(spark, data_root("sf0.01")))
-    assert "rangepartitioning(symbol" in plan
-    assert "percentile(" not in plan
+    assert len(sliced) == 1 and "percentile(" not in plan
+    # Cut by value inside a symbol and day, so one of them can fill several tasks.
+    assert re.search(r"rangepartitioning\(symbol#\d+ ASC NULLS FIRST, date#\d+ ASC NULLS FIRST, _v#\d+", _plan(sliced[0]))
 
 
 def _full_scan_latest(quotes, coins):

@@ -7,12 +7,14 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from tickerflow import schemas
 from tickerflow.functions import html as H
 from tickerflow.functions import links as L
 from tickerflow.functions import text as X
 from tickerflow.functions.names import pascal_name, snake_name
 from tickerflow.functions.timecols import truncate_to_second
 from tickerflow.operators import news as N
+from tickerflow.plans import news
 
 
 # Made-up article snippets with awkward white space for the test, and their clean form.
@@ -165,3 +167,21 @@ def test_names_and_scrape_time(spark):
 def test_family_filter(spark, family, href, kept):
     row = spark.range(1).select(L.family_filter(F.lit(family), F.lit(href)).alias("k")).first()
     assert row["k"] is kept
+
+
+def test_distinct_links_are_the_ruled_links_once(spark, tmp_path):
+    # Made-up section pages of one source that takes article slugs.
+    page = '<nav><a href="in-nav">n</a></nav><a href="/a-b/">x</a><a href="/a-b">x</a><a href="about">y</a><a href="c-d">z</a>'
+    at = dt.datetime(2026, 1, 5)
+    spark.createDataFrame([("s", "http://s/{}/", "x,y", "slug"), ("t", "http://t/", None, "slug")],
+                          "source string, url string, subsections string, rule_family string"
+                          ).write.parquet(str(tmp_path / "news_sources.parquet"))
+    spark.createDataFrame([(1, "s", "http://s/x/", at, 200, page), (2, "s", "http://s/x/", at, 200, page),
+                           (3, "t", "http://t/", at, 200, page), (4, "t", "http://t/", at, 404, "<a href='e-f'>")],
+                          schemas.WEB_PAGES).write.parquet(str(tmp_path / "web_pages.parquet"))
+    links = news.run_distinct_links(spark, str(tmp_path))
+    ruled = news.run_apply_site_rules(spark, str(tmp_path))
+    assert links.columns == ["source", "url"]
+    got = sorted(map(tuple, links.collect()))
+    assert got == sorted({(r["source"], r["url"]) for r in ruled.collect()})
+    assert len(got) == 4 and not any("nav" in url for _, url in got)

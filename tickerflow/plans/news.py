@@ -93,12 +93,6 @@ def run_unblocked_links(spark: SparkSession, root: str) -> DataFrame:
     return links.where(keep).select("page_id", "source", "href")
 
 
-def run_distinct_links(spark: SparkSession, root: str) -> DataFrame:
-    """Distinct slash-stripped hrefs per source over all status-200 pages."""
-    links = N.page_links(_ok_pages(spark, root), skip_nav=False, drop_self=False)
-    return links.select("source", L.strip_slashes(F.col("href")).alias("href")).distinct()
-
-
 def _section_links(spark, root) -> DataFrame:
     sources = _t(spark, root, "news_sources")
     return N.page_links(N.section_pages(_t(spark, root, "web_pages"), sources))
@@ -129,6 +123,11 @@ def run_apply_site_rules(spark: SparkSession, root: str) -> DataFrame:
     return N.site_links(links).select("page_id", "source", "href", "url")
 
 
+def run_distinct_links(spark: SparkSession, root: str) -> DataFrame:
+    """Each source's section-page links, kept and resolved by its rules, once per URL."""
+    return run_apply_site_rules(spark, root).select("source", "url").distinct()
+
+
 def run_discover_new_links(spark: SparkSession, root: str) -> DataFrame:
     """Article links on the seed pages that the ledger has not seen."""
     return N.discover_new_links(_t(spark, root, "news_sources"), _t(spark, root, "web_pages"),
