@@ -122,3 +122,23 @@ def byte_values(data: np.ndarray) -> np.ndarray:
 def text_column(batch: pa.RecordBatch, name: str = "text") -> pa.Array:
     column = batch.column(name)
     return column.cast(pa.string()) if pa.types.is_null(column.type) else column
+
+
+def join_words(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, first: np.ndarray, kept: np.ndarray) -> pa.Array:
+    """The ``kept`` words of each text joined by one space.
+
+    ``starts``, ``ends`` and ``first`` are what :func:`words` found in ``data``.
+    """
+    text = np.repeat(np.arange(len(first) - 1), np.diff(first))[kept]
+    starts, ends = starts[kept], ends[kept]
+    inner = np.append(text[1:] == text[:-1], False)[:len(text)]  # a later word of the text follows
+    edges = np.zeros(len(data) + 1, np.int8)
+    edges[starts] = 1
+    edges[ends + inner] -= 1  # the white space after a word becomes its separator
+    joined = data.copy()
+    joined[ends[inner]] = 0x20
+    content = joined[np.cumsum(edges[:-1], dtype=np.int8) > 0]
+    sizes = np.bincount(text, ends - starts + inner, len(first) - 1)
+    offsets = np.append(0, np.cumsum(sizes)).astype(np.int64)
+    whole = pa.LargeStringArray.from_buffers(len(first) - 1, pa.py_buffer(offsets), pa.py_buffer(content))
+    return whole.cast(pa.string())
