@@ -59,6 +59,12 @@ def span_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.
     return mix((sums[ends] - sums[starts]) * _power(_INVERSE, len(values) + 1)[starts])
 
 
+def prefix_hashes(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """For each value, the hash of its list (between ``bounds``) up to and including it."""
+    starts = np.repeat(bounds[:-1], np.diff(bounds))
+    return span_hashes(values, starts, np.arange(1, len(values) + 1))
+
+
 def window_hashes(values: np.ndarray, width: int) -> np.ndarray:
     """Hash of every run of ``width`` consecutive values."""
     n = len(values)
