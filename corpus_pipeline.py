@@ -17,10 +17,17 @@ from tickerflow.llm.toxicity import score_toxicity
 from tickerflow.session import scratch_dir
 
 
+def _apart(docs: DataFrame, *added: str) -> tuple[DataFrame, dict[str, str]]:
+    """``docs`` with the columns that an operator would replace renamed, and the names to give back."""
+    own = {name: f"document_{name}" for name in added if name in docs.columns}
+    return docs.withColumnsRenamed(own), {new: old for old, new in own.items()}
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the toxicity model does not reject."""
-    scored = score_toxicity(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
-    return scored.where("toxicity < 0.5").select(*docs.columns)
+    apart, own = _apart(docs, "toxicity")
+    scored = score_toxicity(apart, spark.read.parquet(f"{sf_dir}/labels.parquet"))
+    return scored.where("toxicity < 0.5").drop("toxicity").withColumnsRenamed(own).select(*docs.columns)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -38,9 +45,11 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without the passages of earlier ones; those with nothing else go."""
-    cleaned = remove_repeated_passages(docs).where("n_removed = 0 or n_removed < n_words")
+    apart, own = _apart(docs, "n_words", "n_removed", "kept")
+    cleaned = remove_repeated_passages(apart).where("n_removed = 0 or n_removed < n_words")
     text = F.when(F.col("n_removed") > 0, F.col("kept")).otherwise(F.col("text"))
-    return _with_text(cleaned.withColumn("text", text).select(*docs.columns))
+    return _with_text(cleaned.withColumn("text", text).drop("n_words", "n_removed", "kept")
+                      .withColumnsRenamed(own).select(*docs.columns))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -70,7 +79,13 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """All stages over the table of documents, each stored before the next one starts."""
+    """All stages over the table of documents, each stored before the next one starts.
+
+    Null and empty texts hold no words, so the mix leaves them out. Rows without
+    a doc_id are compared with no other row. Repeated rows become one. Columns
+    of the documents keep their values whatever their names; only ``token_ids``,
+    the result, replaces one. An empty table gives an empty result.
+    """
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
     for name, stage in STAGES[:-1]:
         store = scratch_dir(spark, name.replace(" ", "-"))
