@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickerflow.functions.timecols import hour_ts, hours_before
+from tickerflow.functions.timecols import epoch_micros, hour_ts, hours_before
 
 
 def rotate_ranks(coins: DataFrame, quotes: DataFrame, as_of: Column) -> DataFrame:
@@ -22,6 +22,37 @@ def rotate_ranks(coins: DataFrame, quotes: DataFrame, as_of: Column) -> DataFram
                     F.col("rank").alias("previous_rank"), "symbol", "name"))
 
 
+def _alike(symbol: str = "symbol") -> Column:
+    """Equal for symbols that differ only in outer white space or the case of A to Z."""
+    trimmed = F.regexp_replace(symbol, r"(?U)^\s+|\s+$", "")
+    return F.translate(trimmed, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+
+
+def add_unlisted_coins(coins: DataFrame, quotes: DataFrame) -> DataFrame:
+    """The coin listing plus one row per quoted symbol that it lacks.
+
+    Alike spellings are one symbol, written as in most quotes (the lowest on a
+    tie); rank and name come from that spelling's latest quote. New coins get
+    ids above all present ones, and present rows stay as they are, so running it
+    on its own output adds nothing. Quotes are reduced per spelling before
+    spellings are compared.
+    """
+    latest = F.min(F.struct(
+        (-F.unix_date("date")).alias("day"), (-F.col("hour")).alias("hour"), F.col("rank").isNull().alias("no_rank"), "rank",
+        F.col("id").isNull().alias("no_id"), "id", (-epoch_micros("landed_at")).alias("landed"),
+        F.col("name").isNull().alias("no_name"), "name"))
+    spellings = (quotes.where("symbol is not null").groupBy("symbol").agg(F.count(F.lit(1)).alias("n"), latest.alias("quote"))
+                 .withColumn("alike", _alike()).where("alike != ''"))
+    unlisted = spellings.join(coins.select(_alike().alias("alike")).distinct(), "alike", "left_anti")
+    chosen = (unlisted.groupBy("alike").agg(F.min(F.struct((-F.col("n")).alias("n"), "symbol", "quote")).alias("best"))
+              .repartitionByRange("alike").sortWithinPartitions("alike"))
+    above = coins.agg(F.coalesce(F.max("coin_id"), F.lit(0)).alias("top"))
+    new = chosen.withColumn("nth", F.monotonically_increasing_id()).join(F.broadcast(above)).select(
+        (F.col("top") + 1 + F.col("nth")).alias("coin_id"), F.col("best.quote.rank").cast("int").alias("rank"),
+        F.lit(None).cast("int").alias("previous_rank"), "best.symbol", "best.quote.name")
+    return coins.select("coin_id", "rank", "previous_rank", "symbol", "name").union(new)
+
+
 def rank_movers(prices: DataFrame, as_of: Column, previous: Column) -> DataFrame:
     """Coins with a row in the prices fact at both ``previous`` and
     ``as_of``: their rank at each hour and ``rank_change`` (previous minus

@@ -32,6 +32,7 @@ from tickerflow.functions.timecols import hour_index, hours_before
 from tickerflow.operators.joins import bounded_broadcast
 from tickerflow.operators.prices import with_ts
 
+WINDOWS_AT_ONCE = 1_000
 HORIZONS = {1: "1d", 7: "7d", 30: "30d"}
 
 # Metric column -> the stem its five flag columns share, in output order.
@@ -130,21 +131,28 @@ def _with_volatilities(coin: pa.Table) -> pa.Table:
         back = 24 * days
         by_hour = np.full(hour.max() - hour.min() + 1 + back, np.nan)
         by_hour[hour - hour.min() + back] = coin.column("price").to_numpy()
-        window = np.lib.stride_tricks.sliding_window_view(by_hour, back + 1)[ends]
-        present = ~np.isnan(window)
-        n = present.sum(axis=1)
-        # Taken from the window's least price on, so equal prices have no spread at all.
-        least = np.where(present, window, np.inf).min(axis=1, initial=np.inf)
-        above = np.where(present, window - least[:, None], 0.0)
-        mean = above.sum(axis=1) / np.maximum(n, 1)
-        squares = np.where(present, (above - mean[:, None]) ** 2, 0.0).sum(axis=1)
-        centre = np.where(n > 0, least, 0.0) + mean
-        known = (n >= 2) & (centre != 0)
-        spread = np.sqrt(squares / np.maximum(n - 1, 1)) / np.where(known, centre, 1.0)
-        asked = asked.append_column(f"vol_{tag}", pa.array(spread, mask=~known))
+        windows = np.lib.stride_tricks.sliding_window_view(by_hour, back + 1)
+        # Some windows at a time, so memory does not grow with the history.
+        parts = [_relative_spreads(windows[ends[lo:lo + WINDOWS_AT_ONCE]]) for lo in range(0, len(ends), WINDOWS_AT_ONCE)]
+        spread = np.concatenate([np.zeros(0), *parts])
+        asked = asked.append_column(f"vol_{tag}", pa.array(spread, mask=np.isnan(spread)))
     return asked
 
 
+def _relative_spreads(window: np.ndarray) -> np.ndarray:
+    """Sample deviation over mean of each row; NaN with fewer than two prices or a mean of 0."""
+    present = ~np.isnan(window)
+    n = present.sum(axis=1)
+    # Taken from the window's least price on, so equal prices have no spread at all.
+    least = np.where(present, window, np.inf).min(axis=1, initial=np.inf)
+    above = np.where(present, window - least[:, None], 0.0)
+    mean = above.sum(axis=1) / np.maximum(n, 1)
+    squares = np.where(present, (above - mean[:, None]) ** 2, 0.0).sum(axis=1)
+    centre = np.where(n > 0, least, 0.0) + mean
+    known = (n >= 2) & (centre != 0)
+    return np.where(known, np.sqrt(squares / np.maximum(n - 1, 1)) / np.where(known, centre, 1.0), np.nan)
+
+
 def thresholds(metrics: DataFrame, by: Sequence[str]) -> DataFrame:
     """Per ``by`` group, min, max and discrete quartiles of every metric.
 
