@@ -141,3 +141,41 @@ def test_daily_refresh_follows_late_quotes_and_new_listings(spark):
     got = jobs.refresh_daily_summaries(spark, quotes, coins, warehouse, day)
     fresh = jobs.refresh_daily_summaries(spark, quotes, coins, tempfile.mkdtemp(prefix="tickerflow-fresh-"), day)
     assert _rows(got) == _rows(fresh) != []
+
+
+def test_daily_refresh_reads_changed_days_only_and_forgets_emptied_ones(spark, tmp_path):
+    import os
+
+    quotes = read_table(spark, data_root("odd"), "hourly_quotes").where("date <= DATE'2026-01-09'")
+    coins = read_table(spark, data_root("odd"), "coin_listing")
+    landed, warehouse = str(tmp_path / "quotes"), str(tmp_path / "warehouse")
+    store = lambda rows: rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("date").parquet(landed)
+    files = lambda: {os.path.join(d, f) for d, _, names in os.walk(f"{warehouse}/daily_summary") for f in names if f.startswith("part-")}
+    refresh = lambda: jobs.refresh_daily_summaries(spark, spark.read.parquet(landed), coins, warehouse, dt.date(2026, 1, 9))
+    store(quotes)
+    assert refresh().where("date = DATE'2026-01-07'").count() > 0
+    before = files()
+
+    # A correction makes all prices of one day invalid; another day gets a new price.
+    day = quotes.where("date = DATE'2026-01-07'")
+    store(day.withColumn("price", F.lit(0.0)))
+    store(quotes.where("date = DATE'2026-01-06'").withColumn("price", F.col("price") * 2))
+    got = refresh()
+    fresh = jobs.refresh_daily_summaries(spark, spark.read.parquet(landed), coins, str(tmp_path / "fresh"), dt.date(2026, 1, 9))
+    assert _rows(got) == _rows(fresh) != []
+    assert got.where("date = DATE'2026-01-07'").count() == 0
+    # Only the corrected day and the requested one are written again; the emptied one writes nothing.
+    assert len(before - files()) == 2
+
+
+def test_dropped_partitions_leave_kept_files_alone(spark, tmp_path):
+    import os
+
+    from tickerflow.sources.tables_rw import create_partitioned_table, drop_partitions
+
+    rows = spark.range(48).selectExpr("id", "date_add(DATE'2026-01-05', cast(id div 24 as int)) date", "cast(id % 24 as int) hour")
+    stored = create_partitioned_table(rows, "retention_test", str(tmp_path / "t"), ("date", "hour"))
+    times = lambda: {os.path.join(d, f): os.stat(os.path.join(d, f)).st_mtime_ns for d, _, names in os.walk(tmp_path) for f in names}
+    before = times()
+    left = drop_partitions(spark, "retention_test", stored.where("id < 30").select("date", "hour"))
+    assert sorted(r["id"] for r in left.collect()) == list(range(30, 48)) and times() == before

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickerflow.functions.timecols import epoch_micros, hour_ts, hours_before
+from tickerflow.operators.prices import search_back
 
 
 def rotate_ranks(coins: DataFrame, quotes: DataFrame, as_of: Column) -> DataFrame:
@@ -133,10 +134,13 @@ def hours_present(quotes: DataFrame) -> DataFrame:
     return quotes.select("date", "hour").distinct()
 
 
-def complete_day(quotes: DataFrame) -> Column:
-    """Scalar subquery: the latest date whose 24 hours all have rows."""
-    per_day = hours_present(quotes).groupBy("date").agg(F.count("hour").alias("n"))
-    return per_day.where(F.col("n") == 24).agg(F.max("date")).scalar()
+def find_complete_day(quotes: DataFrame):
+    """The latest date whose 24 hours all have rows, searched from the newest day backwards; None if there is none."""
+    def latest(part: DataFrame):
+        per_day = hours_present(part).groupBy("date").agg(F.count("hour").alias("n"))
+        return per_day.where(F.col("n") == 24).agg(F.max("date").alias("d")).first()["d"]
+
+    return search_back(quotes.select("date", "hour"), latest)
 
 
 class MissingHoursError(ValueError):

@@ -9,7 +9,8 @@ NULL never matches). When a coin has several quotes in one batch hour
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -122,33 +123,38 @@ def find_latest_listed_hour(quotes: DataFrame, coins: DataFrame) -> Column:
 
 def find_latest_hour(quotes: DataFrame, coins: DataFrame | None = None) -> Column:
     """The latest batch hour of ``quotes`` (of those keying to ``coins``
-    when given) as a literal, without reading the whole history.
+    when given) as a literal, without reading the whole history; the answer is
+    the same as over all rows (see :func:`search_back`)."""
+    cols = ["date", "hour"] if coins is None else ["symbol", "date", "hour"]
+
+    def latest(part: DataFrame):
+        part = part if coins is None else listed_prices(part, coins)
+        return part.agg(F.max(hour_ts()).alias("v")).first()["v"]
+
+    return ts_literal(search_back(quotes.select(*cols), latest))
 
-    The newest day is searched first, then spans twice as long each time,
-    each step reading only the days not yet seen, until a quote turns up or
-    the first day is passed. An hourly run over a date-partitioned history
-    thus reads about one day; the search never reads more than twice the
-    days it needs, and the answer is the same as over all rows.
-    """
-    from datetime import timedelta
 
-    dates = quotes.agg(F.min("date").alias("lo"), F.max("date").alias("hi")).first()
+def search_back(rows: DataFrame, find: Callable[[DataFrame], object]):
+    """What ``find`` returns for the newest days of ``rows`` that give anything; None if none do.
+
+    The newest day is searched first, then spans twice as long each time, each
+    step reading only the days not yet seen, until something turns up or the
+    first day is passed. A scheduled run over a date-partitioned history thus
+    reads about one day, and never more than twice the days it needs.
+    """
+    dates = rows.agg(F.min("date").alias("lo"), F.max("date").alias("hi")).first()
     first, upper = dates["lo"], dates["hi"]
-    if upper is None:
-        return ts_literal(None)
     span, stop = 1, None
-    while True:
+    while upper is not None:
         start = upper - timedelta(days=span - 1)
-        cols = ["date", "hour"] if coins is None else ["symbol", "date", "hour"]
-        part = quotes.select(*cols).where(F.col("date") >= F.lit(start))
+        part = rows.where(F.col("date") >= F.lit(start))
         if stop is not None:
             part = part.where(F.col("date") < F.lit(stop))
-        if coins is not None:
-            part = listed_prices(part, coins)
-        found = part.agg(F.max(hour_ts()).alias("v")).first()["v"]
+        found = find(part)
         if found is not None or start <= first:
-            return ts_literal(found)
+            return found
         stop, span = start, span * 2
+    return None
 
 
 def valid_prices(df: DataFrame, symbols: Sequence[str] | None = None) -> DataFrame:

@@ -23,20 +23,22 @@ Warehouse layout::
 
 from __future__ import annotations
 
+import uuid
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerflow import schemas
 from tickerflow.functions.timecols import hour_ts
 from tickerflow.operators import market, news as N, payloads as PL, prices as P, trends
-from tickerflow.operators.maintenance import (apply_retention, complete_day, compact_day,
-                                              expired_hours, retention_cutoff, rotate_ranks)
+from tickerflow.operators.maintenance import (compact_day, expired_hours, find_complete_day,
+                                              retention_cutoff, rotate_ranks)
 from tickerflow.session import materialize, scratch_dir
-from tickerflow.sources.files import (append_partitioned, clustered_for_write, dataset_exists,
-                                      write_partitioned)
+from tickerflow.sources.files import append_partitioned, dataset_exists, write_partitioned
 from tickerflow.sources.tables import read_table
-from tickerflow.sources.tables_rw import (append_rows, export_snapshot_at, read_current,
-                                          replace_table)
+from tickerflow.sources.tables_rw import (append_rows, create_partitioned_table, drop_partitions,
+                                          export_snapshot_at, read_current, replace_table)
 
 RETENTION_DAYS = 31
 
@@ -124,33 +126,57 @@ def expired_partitions(spark: SparkSession, warehouse: str,
     return expired_hours(prices, P.latest_hour(prices), retention_days)
 
 
+def _day_prints(quotes: DataFrame) -> DataFrame:
+    """(date, quotes): a short print per day that changes when the day's stored quotes do.
+
+    Made of the files that hold the day and its row count, so of the quotes
+    only the date is read, and nothing but file footers where tables are
+    partitioned by it. Rows that do not come straight from files are hashed.
+    """
+    days = quotes.where(F.col("date").isNotNull())
+    total = lambda *cols: F.sum(F.xxhash64(*cols).cast("decimal(38,0)")).cast("string")
+    try:
+        days = days.select("date", *(f"_metadata.file_{c}" for c in ("path", "size", "modification_time")))
+        source = total("file_path", "file_size", "file_modification_time")
+    except AnalysisException as error:
+        if not (error.getCondition() or "").startswith("UNRESOLVED_COLUMN"):
+            raise
+        source = total("id", "symbol", "rank", "price", "hour", "landed_at")
+    return days.groupBy("date").agg(F.concat_ws("/", F.count(F.lit(1)), source).alias("quotes"))
+
+
 def refresh_daily_summaries(spark: SparkSession, quotes: DataFrame, coins: DataFrame,
                             warehouse: str, date) -> DataFrame:
     """Store the per coin and day summaries of every day whose input changed,
     and return the stored summaries of all listed coins.
 
-    Beside the summaries lies a print of what each day was computed from: a
-    count and sum of hashes of its quotes, and the same of the coin listing.
-    Late or corrected quotes change their day's print, a new listing changes
-    all of them; ``date`` is always computed again. Prints are written after
-    the summaries, so a run that fails in between is repeated.
+    Beside the summaries lies a record per day: a print of the quotes and of the
+    coin listing it was computed from, and whether it has any summary. Late or
+    corrected quotes change their day's print, a new listing changes all of
+    them; ``date`` is always computed again. A day that lost its quotes or all
+    its valid prices is left out of the result, although its old summaries are
+    still stored. Records are written after the summaries, so a run that fails
+    in between is repeated.
     """
-    path, prints_path = _p(warehouse, "daily_summary"), _p(warehouse, "daily_summary_inputs")
-    hashed = lambda *cols: F.sum(F.xxhash64(*cols).cast("decimal(38,0)")).cast("string")
-    listing = coins.agg(F.concat_ws("/", F.count("*"), hashed("coin_id", "symbol")).alias("listing"))
-    prints = (quotes.where(F.col("date").isNotNull()).groupBy("date")
-              .agg(F.concat_ws("/", F.count("*"), hashed("id", "symbol", "rank", "price", "hour", "landed_at"))
-                   .alias("quotes"))
-              .crossJoin(F.broadcast(listing)))
+    path, record_path = _p(warehouse, "daily_summary"), _p(warehouse, "daily_summary_inputs")
+    listing = coins.agg(F.concat_ws("/", F.count(F.lit(1)), F.sum(F.xxhash64("coin_id", "symbol").cast("decimal(38,0)"))
+                                    .cast("string")).alias("listing"))
+    # Fixed before the writes below replace what it is compared with.
+    prints = materialize(_day_prints(quotes).crossJoin(F.broadcast(listing)))
+    record = "quotes string, listing string, filled boolean, date date"
     todo = prints
-    if dataset_exists(spark, prints_path):
-        todo = prints.join(spark.read.parquet(prints_path), ["date", "quotes", "listing"], "left_anti")
-    # Fixed before the writes below replace what it was compared with.
+    if dataset_exists(spark, record_path):
+        known = spark.read.schema(record).parquet(record_path).where("filled is not null")
+        todo = prints.join(known, ["date", "quotes", "listing"], "left_anti")
     todo = materialize(todo.union(prints.where(F.col("date") == F.lit(date).cast("date"))).distinct())
     changed = quotes.join(todo.select("date"), "date", "left_semi")
-    write_partitioned(trends.daily_summary(P.canonical_prices(changed, coins)), path, by=("date",))
-    write_partitioned(todo, prints_path, by=("date",))
-    return (spark.read.schema(schemas.DAILY_SUMMARY).parquet(path)
+    fresh = materialize(trends.daily_summary(P.canonical_prices(changed, coins)))
+    write_partitioned(fresh, path, by=("date",))
+    filled = fresh.select("date", F.lit(True).alias("filled")).distinct()
+    write_partitioned(todo.join(filled, "date", "left").fillna(False, ["filled"]), record_path, by=("date",))
+    days = (spark.read.schema(record).parquet(record_path).where("filled")
+            .join(prints.select("date"), "date", "left_semi").select("date"))
+    return (spark.read.schema(schemas.DAILY_SUMMARY).parquet(path).join(days, "date", "left_semi")
             .join(coins.select("coin_id").distinct(), "coin_id", "left_semi")
             .select(*[f.name for f in schemas.DAILY_SUMMARY.fields]))
 
@@ -165,7 +191,7 @@ def daily_market_refresh(spark: SparkSession, quotes: DataFrame, coins: DataFram
     table and export it under the day.
     """
     if date is None:
-        date = quotes.select(complete_day(quotes).alias("d")).first()["d"]
+        date = find_complete_day(quotes)
         if date is None:
             raise ValueError("no day has rows for all 24 hours")
     day = compact_day(quotes, date)
@@ -298,7 +324,7 @@ def run_daily_compaction_stored(spark: SparkSession, root: str) -> DataFrame:
     warehouse = scratch_dir(spark, "warehouse")
     quotes = read_table(spark, root, "hourly_quotes")
     names = [f.name for f in schemas.QUOTES.fields]
-    date = quotes.select(complete_day(quotes).alias("d")).first()["d"]
+    date = find_complete_day(quotes)
     if date is None:
         return quotes.where(F.lit(False)).select(*names)
     write_partitioned(compact_day(quotes, date), _p(warehouse, "daily_quotes"), by=("date",))
@@ -343,25 +369,16 @@ def run_news_ledger_update_stored(spark: SparkSession, root: str) -> DataFrame:
 def run_price_retention_stored(spark: SparkSession, root: str,
                                retention_days: int = RETENTION_DAYS) -> DataFrame:
     """Retention on a prices fact this run builds: load the fact by date and
-    hour, publish the aggregates of its latest hour first (they need the
-    month anchor), then drop the expired date and hour partitions; returns
-    the stored prices.
-
-    The partitions are dropped by rewriting the fact, which this run
-    created, from a checkpointed copy of the retained rows. A long-lived
-    fact written by earlier runs is not rewritten: the hourly job records
-    the cutoff and :func:`expired_partitions` lists the folders instead.
+    hour into a table of the catalog, publish the aggregates of its latest hour
+    first (they need the month anchor), then drop the expired date and hour
+    partitions; returns the retained prices. Nothing is rewritten.
     """
     warehouse = scratch_dir(spark, "warehouse")
-    path = _p(warehouse, "prices")
-    load_quote_history(read_table(spark, root, "hourly_quotes"),
-                       read_table(spark, root, "coin_listing"), warehouse)
-    prices = spark.read.schema(schemas.PRICES).parquet(path).select(*P.PRICE_COLUMNS)
+    table = f"prices_{uuid.uuid4().hex}"
+    quotes, coins = read_table(spark, root, "hourly_quotes"), read_table(spark, root, "coin_listing")
+    prices = create_partitioned_table(P.canonical_prices(quotes, coins), table, _p(warehouse, "prices"), ("date", "hour"))
     as_of = P.resolve_hour(P.latest_hour(prices), prices)
     recent = P.since(prices, as_of, 24 * 30)
     publish_aggregates(spark, market.coin_aggregates(recent, as_of).withColumn("as_of", as_of),
                        warehouse)
-    kept = materialize(apply_retention(prices, as_of, retention_days))
-    (clustered_for_write(kept, ("date", "hour")).write.mode("overwrite")
-     .option("partitionOverwriteMode", "static").partitionBy("date", "hour").parquet(path))
-    return spark.read.schema(schemas.PRICES).parquet(path).select(*P.PRICE_COLUMNS)
+    return drop_partitions(spark, table, expired_hours(prices, as_of, retention_days)).select(*P.PRICE_COLUMNS)

@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from tickerflow.functions.timecols import hour_ts, hours_before, with_hour_ts
 from tickerflow.operators import market, prices as P, trends
-from tickerflow.operators.maintenance import (apply_retention, coin_hour_gaps, complete_day,
-                                              expired_hours, hour_gaps, rank_movers, rotate_ranks)
+from tickerflow.operators.maintenance import (apply_retention, coin_hour_gaps,
+                                              expired_hours, find_complete_day, hour_gaps, rank_movers, rotate_ranks)
 from tickerflow.sources.tables import read_table
 
 
@@ -256,7 +256,7 @@ def run_coin_hour_gaps(spark: SparkSession, root: str) -> DataFrame:
 def run_daily_compaction(spark: SparkSession, root: str) -> DataFrame:
     """All quotes of the latest date whose 24 hours all have rows."""
     quotes = read_table(spark, root, "hourly_quotes")
-    return quotes.where(F.col("date") == complete_day(quotes))
+    return quotes.where(F.col("date") == F.lit(find_complete_day(quotes)).cast("date"))
 
 
 # --- plain SQL statements of the same results ------------------------------

@@ -11,15 +11,17 @@ from __future__ import annotations
 
 import time
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerflow.functions.names import snake_name
 from tickerflow.operators.columns import rename_columns
-from tickerflow.sources.files import dataset_exists, scan_parquet, write_partitioned
+from tickerflow.sources.files import clustered_for_write, dataset_exists, scan_parquet, write_partitioned
 
 COMMITS = "_commits"
+PARTITIONS_PER_STATEMENT = 500
 
 
 def append_rows(df: DataFrame, path: str) -> None:
@@ -56,6 +58,26 @@ def read_current(spark: SparkSession, path: str) -> DataFrame:
     return (spark.read.parquet(path).where(F.col("version") == latest).drop("version"))
 
 
+def create_partitioned_table(df: DataFrame, table: str, path: str, by: Sequence[str]) -> DataFrame:
+    """Write ``df`` to ``path`` as a table of the session's catalog, which knows its partitions."""
+    clustered_for_write(df, by).write.partitionBy(*by).option("path", path).saveAsTable(table)
+    return df.sparkSession.table(table)
+
+
+def drop_partitions(spark: SparkSession, table: str, expired: DataFrame) -> DataFrame:
+    """Take the partitions listed in ``expired`` (one row each, its columns the partition columns) out of ``table``.
+
+    Only the catalog changes: kept partitions keep their files, and nothing is
+    rewritten. The files of dropped ones lie outside the table from then on and
+    are left to the storage's lifecycle rules.
+    """
+    specs = ["PARTITION (" + ", ".join(f"`{name}` = '{value}'" for name, value in row.asDict().items()) + ")"
+             for row in expired.collect()]
+    for lo in range(0, len(specs), PARTITIONS_PER_STATEMENT):
+        spark.sql(f"ALTER TABLE {table} DROP IF EXISTS " + ", ".join(specs[lo:lo + PARTITIONS_PER_STATEMENT]))
+    return spark.table(table)
+
+
 def export_snapshot(df: DataFrame, root: str, snapshot_date, snapshot_hour) -> None:
     """Save a whole result table under its snapshot date and hour with
     file-style column names; exporting the same snapshot again replaces it."""
