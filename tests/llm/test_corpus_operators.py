@@ -8,15 +8,16 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from conftest import data_root
 from corpus_pipeline import drop_near_copies
 from pyspark.sql import functions as F
 
 from tickerflow.llm.anchors import covered_units
-from tickerflow.llm.byte_bpe import decode_documents, default_rank_file, encode_documents, token_digests
+from tickerflow.llm.byte_bpe import SPLIT_PATTERN, decode_documents, default_rank_file, encode_documents, token_digests
 from tickerflow.llm.components import connected_components
-from tickerflow.llm.embedding_links import link_embeddings
+from tickerflow.llm.embedding_links import _pairs_within, link_embeddings
 from tickerflow.llm.jaccard_join import near_copies
 from tickerflow.llm.nearest_neighbours import nearest_neighbours
 from tickerflow.llm.preference_format import format_preferences
@@ -188,6 +189,15 @@ def test_encoding_round_trip(docs, nothing):
     assert encode_documents(nothing, default_rank_file()).count() == 0
 
 
+def test_ids_equal_the_public_tokenizer(docs):
+    import tiktoken
+
+    ranks = {base64.b64decode(t): int(r) for t, r in map(str.split, open(default_rank_file()))}
+    public = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    for row in encode_documents(docs, default_rank_file()).collect():
+        assert row["token_ids"] == public.encode_ordinary(row["text"] or "")
+
+
 def test_decoded_digest_shows_what_the_ids_stand_for(spark, tmp_path):
     # Made-up ranks with a fault: "ab" and "cd" share an id, so neither can be decoded.
     tokens = [*((bytes([b]), b) for b in range(256)), (b"ab", 256), (b"cd", 256)]
@@ -251,6 +261,20 @@ def test_embedding_links_equal_brute_force(vectors):
     assert got[279]["component_id"] == 0 and link_embeddings(table.where("false")).count() == 0
 
 
+def test_a_full_bucket_of_close_vectors_is_compared_in_blocks():
+    import tracemalloc
+
+    n = 6000
+    half = (np.ones((n, 64)) / 8).astype(np.float16)
+    rows = pa.RecordBatch.from_arrays(
+        [pa.array(range(n)), pa.array([h.tobytes() for h in half]), pa.array([7] * n), pa.array([True] * n),
+         *(pa.array([0] * n) for _ in range(3))], ["vec_id", "half", "code", "home", "part", "low", "high"])
+    tracemalloc.start()
+    assert sum(b.num_rows for b in _pairs_within(iter([rows]))) >= n * (n - 1) // 2
+    assert tracemalloc.get_traced_memory()[1] < 400e6
+    tracemalloc.stop()
+
+
 def test_neighbours_recall(vectors):
     x, table = vectors
     got = {}

@@ -26,6 +26,9 @@ COSINE = 0.95
 MISS = 1e-6
 #: Rows of a bucket that are compared in one piece; larger buckets are split into tiles.
 TILE_ROWS = 4096
+#: Rows of a tile compared with the others at once, and pairs kept before they are handed on.
+BLOCK_ROWS = 256
+PAIRS_AT_ONCE = 1_000_000
 #: Slack for vectors kept in half precision.
 HALF_SLACK = 2e-3
 
@@ -89,21 +92,30 @@ def _pairs_within(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         ids, home, part = (rows.column(c).to_numpy() for c in ("vec_id", "home", "part"))
         width = len(rows.column("half")[0].as_py()) // 2
         x = np.frombuffer(b"".join(rows.column("half").to_pylist()), np.float16).reshape(-1, width).astype(np.float32)
-        found_a, found_b, start = [], [], 0
+        found, n_found, start = [], 0, 0
         for end in ends:
             own = start + np.flatnonzero(home[start:end])
-            if len(own) and end - start > 1:
-                i, j = np.nonzero(x[own] @ x[start:end].T >= COSINE - HALF_SLACK)
-                i, j = own[i], start + j
-                low, high = keys[start, 1], keys[start, 2]
-                fits = (ids[i] != ids[j]) & ((part[i] != part[j]) | (low == high))
-                found_a.append(np.maximum(ids[i[fits]], ids[j[fits]]))
-                found_b.append(np.minimum(ids[i[fits]], ids[j[fits]]))
+            same_part = keys[start, 1] == keys[start, 2]
+            # A block of rows at a time: a full bucket of close vectors never stands in memory as pairs.
+            for lo in range(0, len(own) if end - start > 1 else 0, BLOCK_ROWS):
+                block = own[lo:lo + BLOCK_ROWS]
+                i, j = np.nonzero(x[block] @ x[start:end].T >= COSINE - HALF_SLACK)
+                i, j = block[i], start + j
+                fits = (ids[i] != ids[j]) & ((part[i] != part[j]) | same_part)
+                found.append(np.column_stack([np.maximum(ids[i[fits]], ids[j[fits]]), np.minimum(ids[i[fits]], ids[j[fits]])]))
+                n_found += len(found[-1])
+                if n_found > PAIRS_AT_ONCE:
+                    yield _as_batch(found)
+                    found, n_found = [], 0
             start = end
         left = rows.slice(start)
-        if found_a:
-            pairs = np.unique(np.column_stack([np.concatenate(found_a), np.concatenate(found_b)]), axis=0)
-            yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["a", "b"])
+        if n_found:
+            yield _as_batch(found)
+
+
+def _as_batch(found: list[np.ndarray]) -> pa.RecordBatch:
+    pairs = np.unique(np.concatenate(found), axis=0)
+    return pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["a", "b"])
 
 
 def _with_last(items: Iterator) -> Iterator[tuple]:
