@@ -180,3 +180,13 @@ def test_delimited_files_with_other_headers_are_refused(spark, tmp_path):
     (tmp_path / "b.csv").write_text("name,id\ny,2\n")
     with pytest.raises(Exception, match="(?i)header"):
         FS.scan_delimited(spark, str(tmp_path), T.StructType().add("id", "string").add("name", "string")).collect()
+
+
+def test_parquet_with_a_schema_equals_merged_footers(spark, tmp_path):
+    spark.range(3).selectExpr("id", "'x' AS a").write.parquet(str(tmp_path / "t" / "part=1"))
+    spark.range(3, 5).selectExpr("id").write.parquet(str(tmp_path / "t" / "part=2"))
+    schema = T.StructType().add("id", "long").add("a", "string").add("part", "integer")
+    merged = FS.scan_parquet(spark, str(tmp_path / "t"))
+    given = FS.scan_parquet(spark, str(tmp_path / "t"), schema)
+    assert given.schema == schema
+    assert sorted(map(tuple, given.collect()), key=str) == sorted(map(tuple, merged.select("id", "a", "part").collect()), key=str)

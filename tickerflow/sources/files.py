@@ -55,11 +55,16 @@ def dataset_exists(spark: SparkSession, path: str) -> bool:
     return True
 
 
-def scan_parquet(spark: SparkSession, path: str | Sequence[str]) -> DataFrame:
+def scan_parquet(spark: SparkSession, path: str | Sequence[str], schema: T.StructType | None = None) -> DataFrame:
     """One Parquet file, or every file under a folder, as one table; files
-    missing some columns read NULL for them."""
+    missing some columns read NULL for them.
+
+    With a ``schema`` no file is opened before the rows are read; without one,
+    every file's footer is read first to find all columns.
+    """
     paths = [path] if isinstance(path, str) else list(path)
-    return spark.read.option("mergeSchema", "true").parquet(*paths)
+    reader = spark.read.option("mergeSchema", "true") if schema is None else spark.read.schema(schema)
+    return reader.parquet(*paths)
 
 
 def scan_delimited(spark: SparkSession, path: str, schema: T.StructType, sep: str = ",") -> DataFrame:
@@ -95,7 +100,7 @@ def scan(spark: SparkSession, path: str, fmt: str, schema: T.StructType | None =
     """Read ``path`` in a named format."""
     fmt = _check_format(fmt)
     if fmt == "parquet":
-        df = scan_parquet(spark, path)
+        df = scan_parquet(spark, path, schema)
         return df if schema is None else df.select(*[f.name for f in schema.fields])
     if schema is None:
         raise ValueError(f"{fmt} needs an explicit schema")
