@@ -190,3 +190,32 @@ def test_parquet_with_a_schema_equals_merged_footers(spark, tmp_path):
     given = FS.scan_parquet(spark, str(tmp_path / "t"), schema)
     assert given.schema == schema
     assert sorted(map(tuple, given.collect()), key=str) == sorted(map(tuple, merged.select("id", "a", "part").collect()), key=str)
+
+
+def test_large_delimited_files_are_split_between_records(spark, tmp_path):
+    # Made-up rows: quoted line breaks, quotes, separators, empty and missing fields, one field longer than a block.
+    texts = ['a\nb', 'say "x"\n\n"y", z', "", None, "plain", "\n", '"', "é\r\nü", "long\n" * 200, " edge "]
+    rows = [(i, texts[i % len(texts)] if i % 7 else "row", f"n{i}") for i in range(600)]
+    schema = "id int, text string, name string"
+    table = spark.createDataFrame(rows, schema)
+    FS.write_csv(table.coalesce(2), str(tmp_path / "rows"))
+    block = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "500")
+    try:
+        wanted = table.schema
+        split = FS.scan_delimited(spark, str(tmp_path / "rows"), wanted, large_file=0)
+        assert FS._split_records(spark, str(tmp_path / "rows")).count() == 602
+        assert spark.read.text(str(tmp_path / "rows")).rdd.getNumPartitions() > 20
+        whole = FS.scan_delimited(spark, str(tmp_path / "rows"), wanted)
+        assert sorted(split.collect(), key=str) == sorted(whole.collect(), key=str) == sorted(table.collect(), key=str)
+
+        (tmp_path / "other").mkdir()
+        (tmp_path / "other" / "1.csv").write_bytes(b"\xef\xbb\xbfname,id\r\nx,1\r\n\r\n\"p\r\nq\",2\r\n")
+        (tmp_path / "other" / "2.csv").write_text("name,id\ny,3")
+        got = FS.scan_delimited(spark, str(tmp_path / "other"), wanted, large_file=0).collect()
+        assert sorted(map(tuple, got)) == [(1, None, "x"), (2, None, "p\r\nq"), (3, None, "y")]
+        (tmp_path / "other" / "3.csv").write_text("id,name\n4,z")
+        with pytest.raises(Exception, match="header"):
+            FS.scan_delimited(spark, str(tmp_path / "other"), wanted, large_file=0).collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", block)

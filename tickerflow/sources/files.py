@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
 from pyspark.sql import types as T
@@ -24,6 +24,9 @@ FORMATS = ("parquet", "csv", "tsv", "json")
 # NULL, a quoted empty field stays an empty string.
 NO_TEXT = "\u0000"
 
+# Delimited files above this many bytes are read by several tasks each.
+LARGE_FILE = 256 * 2**20
+
 
 def _check_format(fmt: str) -> str:
     if fmt not in FORMATS:
@@ -67,23 +70,69 @@ def scan_parquet(spark: SparkSession, path: str | Sequence[str], schema: T.Struc
     return reader.parquet(*paths)
 
 
-def scan_delimited(spark: SparkSession, path: str, schema: T.StructType, sep: str = ",") -> DataFrame:
+def scan_delimited(spark: SparkSession, path: str, schema: T.StructType, sep: str = ",",
+                   large_file: int = LARGE_FILE) -> DataFrame:
     """UTF-8 delimited text with a header, columns matched by header name.
 
     Fields quoted with ``"`` may hold separators, quotes (doubled) and line
     breaks. An empty field is NULL; a quoted empty field is an empty string.
+
+    One task reads one file, so that a quoted line break never ends a row. Where
+    a file has more than ``large_file`` bytes, files are split over tasks instead
+    (see :func:`_split_records`).
     """
-    raw = (spark.read.option("header", "true").option("sep", sep)
-           .option("quote", '"').option("escape", '"').option("multiLine", "true")
-           .option("encoding", "UTF-8").option("mode", "PERMISSIVE")
-           .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
-           .option("nullValue", NO_TEXT)
-           # Files whose header differs from the first one's are refused, not misread.
-           .option("enforceSchema", "false")
-           .csv(path))
+    # Files whose header differs from the first one's are refused, not misread.
+    options = {"sep": sep, "quote": '"', "escape": '"', "multiLine": "true", "mode": "PERMISSIVE",
+               "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false", "nullValue": NO_TEXT}
+    raw = spark.read.options(header="true", encoding="UTF-8", enforceSchema="false", **options).csv(path)
+    largest = spark.read.format("binaryFile").load(path).agg(F.max("length")).first()[0]
+    if largest is not None and largest > large_file:
+        raw = _parse_records(_split_records(spark, path), raw.columns, options)
     return _cast_by_name(raw, schema)
 
 
+def _split_records(spark: SparkSession, path: str) -> DataFrame:
+    """(file, record, text): delimited records, numbered from 1 in each file, read by several tasks a file.
+
+    A line break ends a record when an even number of quotes stands before it.
+    Each block of a file counts the quotes and record starts of its own lines for
+    both cases, an even and an odd number of quotes before the block. Sums over
+    one row per block then tell which case holds and how many records came
+    before, and the lines of one record are joined again, across blocks too.
+    """
+    quotes = F.length("value") - F.length(F.replace("value", F.lit('"'), F.lit("")))
+    in_block = Window.partitionBy("file", "block").orderBy("line")
+    lines = (spark.read.option("lineSep", "\n").text(path)
+             .select("value", F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block"),
+                     F.monotonically_increasing_id().alias("line"), quotes.alias("quotes"))
+             .withColumn("inside", (F.sum("quotes").over(in_block) - F.col("quotes")) % 2))
+    before = Window.partitionBy("file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = (lines.groupBy("file", "block")
+              .agg(F.sum("quotes").alias("quotes"), F.count_if(F.col("inside") == 0).alias("even"), F.count_if(F.col("inside") == 1).alias("odd"))
+              .withColumn("open", F.coalesce(F.sum("quotes").over(before), F.lit(0)) % 2)
+              .withColumn("earlier", F.coalesce(F.sum(F.when(F.col("open") == 0, F.col("even")).otherwise(F.col("odd"))).over(before), F.lit(0)))
+              .select("file", "block", "open", "earlier"))
+    starts = (F.col("inside") == F.col("open")).cast("long")
+    # Both sides cut the files into the same blocks; were that ever untrue, rows must not vanish.
+    known = F.coalesce("earlier", F.raise_error(F.lit("files were split differently while they were read")).cast("long"))
+    joined = (lines.join(blocks, ["file", "block"], "left")
+              .select("file", "block", "line", "value", (known + F.sum(starts).over(in_block)).alias("record")))
+    parts = F.array_sort(F.collect_list(F.struct("block", "line", "value")))
+    return joined.groupBy("file", "record").agg(F.array_join(parts["value"], "\n").alias("text"))
+
+
+def _parse_records(records: DataFrame, names: Sequence[str], options: dict[str, str]) -> DataFrame:
+    """Text columns ``names`` of delimited records; each file's first record is its header and must hold ``names``."""
+    text = F.regexp_replace("text", "^\ufeff|\r$", "")
+    fields = ", ".join(f"`{name.replace('`', '``')}` string" for name in names)
+    parsed = records.select("record", text.alias("text")).where("text <> ''").select(
+        "record", F.from_csv("text", fields, options).alias("row"))
+    header = F.array(*[F.col("row")[name] for name in names]) == F.array(*map(F.lit, names))
+    checked = F.when(F.col("record") > 1, True).when(header, False).otherwise(
+        F.raise_error(F.lit("a file's header differs from the first one's")).cast("boolean"))
+    return parsed.where(checked).select("row.*")
+
+
 def scan_json(spark: SparkSession, path: str, schema: T.StructType, form: str = "lines") -> DataFrame:
     """JSON Lines (``form="lines"``) or files that each hold one array of
     records (``form="array"``), read by name into ``schema``."""
