@@ -23,7 +23,7 @@ def rotate_ranks(coins: DataFrame, quotes: DataFrame, as_of: Column) -> DataFram
                     F.col("rank").alias("previous_rank"), "symbol", "name"))
 
 
-def _alike(symbol: str = "symbol") -> Column:
+def alike(symbol: str = "symbol") -> Column:
     """Equal for symbols that differ only in outer white space or the case of A to Z."""
     trimmed = F.regexp_replace(symbol, r"(?U)^\s+|\s+$", "")
     return F.translate(trimmed, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
@@ -43,8 +43,8 @@ def add_unlisted_coins(coins: DataFrame, quotes: DataFrame) -> DataFrame:
         F.col("id").isNull().alias("no_id"), "id", (-epoch_micros("landed_at")).alias("landed"),
         F.col("name").isNull().alias("no_name"), "name"))
     spellings = (quotes.where("symbol is not null").groupBy("symbol").agg(F.count(F.lit(1)).alias("n"), latest.alias("quote"))
-                 .withColumn("alike", _alike()).where("alike != ''"))
-    unlisted = spellings.join(coins.select(_alike().alias("alike")).distinct(), "alike", "left_anti")
+                 .withColumn("alike", alike()).where("alike != ''"))
+    unlisted = spellings.join(coins.select(alike().alias("alike")).distinct(), "alike", "left_anti")
     chosen = (unlisted.groupBy("alike").agg(F.min(F.struct((-F.col("n")).alias("n"), "symbol", "quote")).alias("best"))
               .repartitionByRange("alike").sortWithinPartitions("alike"))
     above = coins.agg(F.coalesce(F.max("coin_id"), F.lit(0)).alias("top"))

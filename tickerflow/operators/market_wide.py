@@ -1,5 +1,6 @@
-"""The listed market as a whole: a capitalisation-weighted index, and how all
-coins' changes and volatilities are distributed at every hour."""
+"""The listed market as a whole: a capitalisation-weighted index, each coin's
+risk beside it, and how all coins' changes and volatilities are distributed at
+every hour."""
 
 from __future__ import annotations
 
@@ -7,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickerflow.functions.quantiles import DISCRETE, exact_quantiles
-from tickerflow.functions.timecols import epoch_micros, hour_index
+from tickerflow.functions.timecols import epoch_micros, hour_index, hours_before
 from tickerflow.operators import market
 from tickerflow.operators.prices import listed_prices, with_ts
 from tickerflow.session import materialize
@@ -16,7 +17,7 @@ METRIC_NAMES = {"day_change": "day_change", "week_change": "week_change", "month
                 "vol_1d": "day_volatility", "vol_7d": "week_volatility", "vol_30d": "month_volatility"}
 
 
-def _usable(column: str) -> Column:
+def usable(column: str) -> Column:
     return (F.col(column) > 0) & (F.col(column) < F.lit(float("inf")))
 
 
@@ -30,7 +31,7 @@ def market_index(quotes: DataFrame, coins: DataFrame) -> DataFrame:
     per symbol and hour first, and only one row per hour is ever put in a single
     order.
     """
-    valid = listed_prices(quotes.where(_usable("price") & _usable("market_cap"))
+    valid = listed_prices(quotes.where(usable("price") & usable("market_cap"))
                           .select("symbol", "id", "rank", "price", "market_cap", "date", "hour", "landed_at"), coins)
     best = F.min(F.struct(F.col("rank").isNull().alias("no_rank"), "rank", F.col("id").isNull().alias("no_id"), "id",
                           (-epoch_micros("landed_at")).alias("late_first"), (-F.col("price")).alias("price"),
@@ -63,3 +64,34 @@ def population_aggregates(prices: DataFrame, last_as_of: Column) -> DataFrame:
     counts = long.groupBy("as_of", "metric").agg(F.count(F.lit(1)).alias("coins"))
     return spread.join(counts, ["as_of", "metric"]).select(
         "as_of", "metric", "coins", "min_value", "perc25", "median", "perc75", "max_value")
+
+
+def coin_market_risk(prices: DataFrame, index: DataFrame) -> DataFrame:
+    """Per coin, how its hourly returns move with those of the market index, and its deepest fall.
+
+    A return needs a value exactly one hour earlier. The deepest fall is from the
+    highest price so far to a later one; of equal falls the earliest counts.
+    """
+    def hourly_return(value: str, order: Window) -> Column:
+        follows = F.lag("ts").over(order) == hours_before(F.col("ts"), 1)
+        return F.when(follows, F.col(value) / F.lag(value).over(order) - 1)
+
+    # One row per hour.
+    market_returns = with_ts(index).select("ts", hourly_return("index_value", Window.orderBy("ts")).alias("market"))
+    in_time = Window.partitionBy("coin_id").orderBy("ts")
+    peak = F.max(F.struct("price", (-hour_index("ts")).alias("first"), "ts")).over(in_time.rowsBetween(Window.unboundedPreceding, 0))
+    coins = (with_ts(prices.where(usable("price")))
+             .select("coin_id", "symbol", "price", "ts", hourly_return("price", in_time).alias("own"), peak.alias("peak"))
+             .join(market_returns, "ts", "left"))
+    both = F.col("own").isNotNull() & F.col("market").isNotNull()
+    own, market_return = F.when(both, F.col("own")), F.when(both, F.col("market"))
+    fall = F.struct((F.col("price") / F.col("peak.price") - 1).alias("change"), F.col("ts").alias("trough"), F.col("peak.ts").alias("peak"))
+    totals = coins.groupBy("coin_id", "symbol").agg(
+        F.count_if(both).alias("hours"), F.covar_pop(own, market_return).alias("shared"), F.stddev_pop(own).alias("own_spread"),
+        F.stddev_pop(market_return).alias("spread"), F.var_pop(market_return).alias("variance"), F.min(fall).alias("fall"))
+    fell, enough = F.col("fall.change") < 0, F.col("hours") > 1
+    return totals.select(
+        "coin_id", "symbol", "hours", F.when(enough, F.try_divide("shared", "variance")).alias("beta"),
+        F.when(enough, F.try_divide(F.col("shared"), F.col("own_spread") * F.col("spread"))).alias("correlation"),
+        F.when(fell, -F.col("fall.change")).otherwise(0.0).alias("worst_drawdown"),
+        F.when(fell, F.col("fall.peak")).alias("peak_at"), F.when(fell, F.col("fall.trough")).alias("trough_at"))

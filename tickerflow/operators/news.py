@@ -159,14 +159,14 @@ def extract_articles(fetches: DataFrame, sources: DataFrame) -> DataFrame:
 
 
 def first_articles(pages: DataFrame, sources: DataFrame) -> DataFrame:
-    """Each article once (url, date, content): its earliest successful fetch,
+    """Each article once (url, date, content, source): its earliest successful fetch,
     to the second, the lowest page_id on a tie. The fetch is chosen before any
     page is parsed, so fetching an article again costs and changes nothing."""
     fetches = successful(article_fetches(pages, sources))
     first = (fetches.groupBy("url").agg(F.min(F.struct(truncate_to_second("fetched_at"), "page_id")).alias("_f"))
              .select(F.col("_f.page_id").alias("page_id")))
     return (extract_articles(fetches.join(first, "page_id", "left_semi"), sources)
-            .where(F.col("content").isNotNull()).select("url", "date", "content"))
+            .where(F.col("content").isNotNull()).select("url", "date", "content", "source"))
 
 
 def successful(fetches: DataFrame) -> DataFrame:

@@ -7,6 +7,8 @@ history, not by the number of quotes or coins.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -147,3 +149,25 @@ def daily_trends(prices: DataFrame) -> DataFrame:
     """Daily quartiles, change against the previous observed day, and three
     tiers of rising streaks, per coin and day, from the prices fact."""
     return trends_from_summary(daily_summary(prices))
+
+
+def trend_outcomes(trends: DataFrame, horizons: Sequence[int] = (1, 7, 30)) -> DataFrame:
+    """How medians moved after each length of streak, beside how they usually move.
+
+    A row's outcome is the coin's median exactly so many days later against its
+    own. Later medians are found in the coin's own ordered days, so trends are
+    never joined with themselves; all means come from one table of sums.
+    """
+    by_day = Window.partitionBy("coin_id").orderBy(F.unix_date("date"))
+    later = [F.struct(F.lit(days).alias("days"),
+                      pct(F.first("price_median").over(by_day.rangeBetween(days, days)), F.col("price_median")).alias("outcome"))
+             for days in horizons]
+    lengths = [F.struct(F.lit(tier).alias("tier"), F.col(f"consecutive_{tier}_change").alias("length")) for tier in TIERS]
+    moved = (trends.select(F.array(*lengths).alias("lengths"), F.array(*later).alias("later")).select("lengths", F.inline("later"))
+             .where("outcome is not null").select("days", "outcome", F.inline("lengths")))
+    summed = moved.groupBy("tier", "days", "length").agg(
+        F.count(F.lit(1)).alias("outcomes"), F.count_if(F.col("outcome") > 0).alias("risen"), F.sum("outcome").alias("total"))
+    usual = Window.partitionBy("tier", "days")
+    return summed.select("tier", "days", "length", "outcomes", (F.col("risen") / F.col("outcomes")).alias("rose"),
+                         (F.col("total") / F.col("outcomes")).alias("mean_change"),
+                         (F.sum("total").over(usual) / F.sum("outcomes").over(usual)).alias("usual_change"))

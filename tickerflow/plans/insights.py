@@ -8,11 +8,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickerflow.operators import market_wide, news as N, news_terms, prices as P, range_forecast, trends
+from tickerflow.operators import (market_wide, news as N, news_search, news_terms, price_versions, prices as P, range_forecast,
+                                  token_links, trends)
 from tickerflow.operators.maintenance import add_unlisted_coins
 from tickerflow.session import materialize, scratch_dir
 from tickerflow.sources.tables import read_table
 from tickerflow.sources.tables_rw import read_current, replace_table
+from tickerflow.streaming.jump_alerts import read_alerts, start_jump_alerts
 
 
 def _market(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
@@ -59,6 +61,42 @@ def run_coin_listing_update(spark: SparkSession, root: str) -> DataFrame:
     return read_current(spark, path).select("coin_id", "rank", "previous_rank", "symbol", "name")
 
 
+def run_coin_market_risk(spark: SparkSession, root: str) -> DataFrame:
+    """How strongly each coin moves with the market, and its deepest fall."""
+    quotes, coins = _market(spark, root)
+    return market_wide.coin_market_risk(P.canonical_prices(quotes, coins), market_wide.market_index(quotes, coins))
+
+
+def run_trend_outcomes(spark: SparkSession, root: str) -> DataFrame:
+    """How prices moved after rising streaks of each length, beside how they usually move."""
+    return trends.trend_outcomes(trends.daily_trends(P.canonical_prices(*_market(spark, root))))
+
+
+def run_coin_token_links(spark: SparkSession, root: str) -> DataFrame:
+    """The feed token that each listed coin stands for."""
+    quotes, coins = _market(spark, root)
+    return token_links.coin_token_links(coins, quotes)
+
+
+def run_price_versions(spark: SparkSession, root: str) -> DataFrame:
+    """Every version of each coin's hourly price, with the time in which it was the known one."""
+    return price_versions.price_versions(*_market(spark, root))
+
+
+def run_news_search_index(spark: SparkSession, root: str) -> DataFrame:
+    """Write the articles' words with their relevance, split by word for searches; returns the stored index."""
+    path = scratch_dir(spark, "news-index")
+    news_search.write_index(news_search.index_words(_articles(spark, root)), path)
+    return spark.read.parquet(path).drop("shard")
+
+
+def run_price_jump_alerts(spark: SparkSession, root: str) -> DataFrame:
+    """Stream all landed feed responses and return the alerts on price jumps."""
+    warehouse = scratch_dir(spark, "jump-alerts")
+    start_jump_alerts(spark, f"{root}/price_payloads*.parquet", read_table(spark, root, "coin_listing"), warehouse).awaitTermination()
+    return read_alerts(spark, f"{warehouse}/alerts")
+
+
 MARKET_INDEX_SQL = """
 WITH valid AS (
     SELECT * FROM hourly_quotes

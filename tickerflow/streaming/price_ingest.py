@@ -17,6 +17,8 @@ the same rule over all its responses.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -76,9 +78,13 @@ def ingest_batch(batch: DataFrame, batch_id: int, coins: DataFrame, prices_path:
 def start_price_ingest(spark: SparkSession, landing_path: str, coins: DataFrame,
                        prices_path: str, staging_path: str, quarantine_path: str,
                        checkpoint_path: str, available_now: bool = True,
-                       max_files_per_trigger: int | None = None) -> StreamingQuery:
+                       max_files_per_trigger: int | None = None,
+                       after_batch: Callable[[DataFrame], None] | None = None) -> StreamingQuery:
     """Start the stream over ``landing_path``; returns the running query.
 
+    ``after_batch`` is called with each micro-batch once its prices are stored;
+    after a stop in between, both are done again.
+
     ``available_now=True`` processes everything landed so far, in as many
     micro-batches as ``max_files_per_trigger`` allows, then stops.
     """
@@ -89,6 +95,8 @@ def start_price_ingest(spark: SparkSession, landing_path: str, coins: DataFrame,
 
     def process(batch: DataFrame, batch_id: int) -> None:
         ingest_batch(batch, batch_id, coins, prices_path, staging_path, quarantine_path)
+        if after_batch is not None:
+            after_batch(batch)
 
     writer = (stream.writeStream.foreachBatch(process)
               .option("checkpointLocation", checkpoint_path))
