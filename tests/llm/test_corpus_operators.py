@@ -15,7 +15,8 @@ from corpus_pipeline import drop_near_copies
 from pyspark.sql import functions as F
 
 from tickerflow.llm.anchors import covered_units
-from tickerflow.llm.byte_bpe import SPLIT_PATTERN, decode_documents, default_rank_file, encode_documents, token_digests
+from tickerflow.llm.byte_bpe import (SPLIT_PATTERN, ByteBpe, decode_documents, default_rank_file, encode_documents, read_ranks,
+                                     token_digests)
 from tickerflow.llm.components import connected_components
 from tickerflow.llm.embedding_links import _pairs_within, link_embeddings
 from tickerflow.llm.jaccard_join import near_copies
@@ -198,6 +199,19 @@ def test_ids_equal_the_public_tokenizer(docs):
         assert row["token_ids"] == public.encode_ordinary(row["text"] or "")
 
 
+def test_long_words_are_encoded_in_parts():
+    import tiktoken
+
+    bpe = ByteBpe(read_ranks(default_rank_file()))
+    public = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=bpe.rank_of, special_tokens={})
+    pick = random.Random(1).choices
+    # The last one has no place to cut, as its repeats start one letter late.
+    texts = ["".join(pick("abcdefghijklmnopqrstuvwxyz", k=20_000)), "a" * 1001, "-" * 2000, "".join(pick("éèü漢", k=900)),
+             "".join(pick("ab", k=1500)), "l" + "o" * 900]
+    for text, pieces in zip(texts, bpe.pieces(texts), strict=True):
+        assert " ".join(bpe.ids[p] for p in pieces) == " ".join(map(str, public.encode_ordinary(text)))
+
+
 def test_decoded_digest_shows_what_the_ids_stand_for(spark, tmp_path):
     # Made-up ranks with a fault: "ab" and "cd" share an id, so neither can be decoded.
     tokens = [*((bytes([b]), b) for b in range(256)), (b"ab", 256), (b"cd", 256)]

@@ -3,8 +3,9 @@
 A text is cut into pieces by the tokenizer's split pattern. Each task sends the
 pieces it has not met yet to DuckDB as rows of (word, position, token); a
 recursive query joins neighbours with the merge table and contracts every
-word's leftmost pair of least rank until none is left. Decoding looks up the
-bytes of each token id and joins them in an ordered aggregation.
+word's leftmost pair of least rank until none is left; very long words are cut
+into overlapping parts for it. Decoding looks up the bytes of each token id and
+joins them in an ordered aggregation.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ from __future__ import annotations
 import base64
 import hashlib
 import os
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +26,8 @@ RANK_FILE = "byte_bpe_50k.tiktoken"
 MAX_REMEMBERED = 800_000
 PIECES_PER_QUERY = 50_000
 TOKENS_PER_QUERY = 500_000
+#: Longer pieces are encoded in parts that start this many bytes apart and reach so many bytes into the next one.
+PART_BYTES, SHARED_BYTES = 256, 128
 
 #: A token's place is its word in the upper 32 bits and its position in the lower ones, so one key sorts all.
 ENCODE_SQL = """
@@ -82,6 +85,7 @@ class ByteBpe:
 
         self.split = regex.compile(SPLIT_PATTERN).findall
         self.rank_of = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
+        self.size_of = {rank: len(token) for token, rank in self.rank_of.items()}
         merges = [(left << 32 | right, rank) for token, rank in self.rank_of.items()
                   for cut in range(1, len(token))
                   if (left := self.rank_of.get(token[:cut])) is not None
@@ -112,19 +116,59 @@ class ByteBpe:
         if len(self.ids) + len(new) > MAX_REMEMBERED:
             self.ids.clear()
             new = pieces
-        hard = []
+        hard, long = [], []
         for piece in new:
             content = piece.encode()
             rank = self.rank_of.get(content)
             if rank is None:
-                hard.append((piece, content))
+                (hard if len(content) <= PART_BYTES + SHARED_BYTES else long).append((piece, content))
             else:  # a piece that is a token needs no merges
                 self.ids[piece] = str(rank)
         for lo in range(0, len(hard), PIECES_PER_QUERY):
             part, contents = zip(*hard[lo:lo + PIECES_PER_QUERY])
-            tokens = self.byte_rank[np.frombuffer(b"".join(contents), np.uint8)]
-            found = self._query(ENCODE_SQL, tokens, np.fromiter(map(len, contents), np.int64, len(contents)))
-            self.ids.update(zip(part, found["ids"], strict=True))
+            self.ids.update(zip(part, self._merge(contents), strict=True))
+        self.ids.update((piece, self._merge_long(content)) for piece, content in long)
+
+    def _merge(self, contents: Sequence[bytes]) -> list[str]:
+        """The ids of each word, merged from its single bytes."""
+        tokens = self.byte_rank[np.frombuffer(b"".join(contents), np.uint8)]
+        return self._query(ENCODE_SQL, tokens, np.fromiter(map(len, contents), np.int64, len(contents)))["ids"]
+
+    def _merge_long(self, content: bytes) -> str:
+        """The ids of a long word, in time proportional to its length.
+
+        Overlapping parts are merged on their own and joined where both have a
+        token boundary. Tokens are the word's encoding if every two neighbours,
+        merged from their bytes, give themselves again. Inside a part that holds,
+        so it is tested for the two tokens at each joint. A word with a joint where
+        no boundary passes is merged as a whole.
+        """
+        starts = range(0, len(content), PART_BYTES)
+        ids, bounds = [], []
+        per_query = TOKENS_PER_QUERY // (PART_BYTES + SHARED_BYTES)
+        for lo in range(0, len(starts), per_query):
+            parts = starts[lo:lo + per_query]
+            for start, merged in zip(parts, self._merge([content[s:s + PART_BYTES + SHARED_BYTES] for s in parts])):
+                ids.append(merged.split())
+                bounds.append(np.cumsum([start, *(self.size_of[int(token)] for token in ids[-1])]))
+        joints = []
+        for part in range(1, len(starts)):
+            # A joint needs a token on either side.
+            shared = np.intersect1d(bounds[part - 1][1:], bounds[part][:-1])
+            for at in shared.tolist():
+                left, right = (int(np.searchsorted(bounds[side], at)) for side in (part - 1, part))
+                joints.append((part, left, right, content[bounds[part - 1][left - 1]:bounds[part][right + 1]]))
+        chosen = {}
+        for lo in range(0, len(joints), PIECES_PER_QUERY):
+            some = joints[lo:lo + PIECES_PER_QUERY]
+            for (part, left, right, _), merged in zip(some, self._merge([joint[3] for joint in some])):
+                if merged == f"{ids[part - 1][left - 1]} {ids[part][right]}":
+                    chosen.setdefault(part, (left, right))
+        if len(chosen) < len(starts) - 1:
+            return self._merge([content])[0]
+        first = [0, *(chosen[part][1] for part in range(1, len(starts)))]
+        last = [*(chosen[part][0] for part in range(1, len(starts))), None]
+        return " ".join(token for tokens, lo, hi in zip(ids, first, last) for token in tokens[lo:hi])
 
     def pieces(self, texts: list[str | None]) -> Iterator[list[str]]:
         """The pieces of each text, all of them learned."""
