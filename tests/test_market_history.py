@@ -16,7 +16,7 @@ from tickerflow.operators import market_wide, news_search, prices as P, token_li
 from tickerflow.operators.payloads import load_prices
 from tickerflow.operators.price_versions import known_at, price_versions
 from tickerflow.sources.tables import read_table
-from tickerflow.streaming.jump_alerts import price_jumps, read_alerts, start_jump_alerts
+from tickerflow.streaming.jump_alerts import price_jumps, read_alerts, start_jump_alerts, update_alerts
 
 from conftest import assert_same_rows, data_root
 
@@ -160,3 +160,23 @@ def test_alerts_do_not_depend_on_the_order_of_landing(spark, tmp_path, order):
     assert alerts == sorted(map(tuple, price_jumps(everything).collect()))
     run()
     assert alerts == sorted(map(tuple, read_alerts(spark, f"{warehouse}/alerts").collect()))
+
+
+def test_alerts_need_no_history_before_the_batch(spark, tmp_path):
+    # Made-up prices; coin 2 pauses for two days, and the third batch corrects the second day.
+    day = lambda n: DAY + dt.timedelta(days=n)
+    rows = [(1, "a", 10.0, day(0), 5), (2, "b", 1.0, day(0), 5), (1, "a", 10.5, day(1), 3), (3, "c", None, day(1), 3),
+            (1, "a", 20.0, day(2), 1), (2, "b", 3.0, day(3), 0)]
+    table = lambda some: spark.createDataFrame(some, PRICES)
+    update = lambda some, n: update_alerts(spark, table(some), day(n), str(tmp_path / "alerts"), str(tmp_path / "closings"))
+    told = lambda: sorted((r["coin_id"], r["date"], r["earlier_price"]) for r in read_alerts(spark, str(tmp_path / "alerts")).collect())
+    update(rows[:4], 0)
+    assert told() == []
+    update(rows[4:], 2)  # neither this batch nor the next one is given the days before it
+    assert told() == [(1, day(2), 10.5), (2, day(3), 1.0)]
+    corrected = [(1, "a", 19.0, day(1), 3), *rows[4:]]
+    for _ in range(2):  # a repeated batch changes nothing
+        update(corrected, 1)
+        assert told() == [(1, day(1), 10.0), (2, day(3), 1.0)]
+    update([(1, "a", 50.0, day(4), 0)], 4)
+    assert told() == [(1, day(1), 10.0), (1, day(4), 20.0), (2, day(3), 1.0)]
