@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -135,6 +136,23 @@ def test_html_udfs_match_helpers(spark):
         assert (out[i]["a"] if out[i]["a"] is None else list(out[i]["a"])) == H.anchor_hrefs(p)
 
 
+@pytest.mark.parametrize("udf,plain", [(H.html_text, H.visible_text), (H.content_hrefs, H.anchor_hrefs)])
+def test_large_batches_come_back_in_small_pieces(udf, plain):
+    pages = [None if i % 7 == 0 else f"<p>page {i}<a href='/a-{i}'>x</a></p>" for i in range(3 * H.PIECE_ROWS + 5)]
+    pieces = list(udf.func(iter([pa.array(pages[:300]), pa.array(pages[300:])])))
+    assert max(map(len, pieces)) <= H.PIECE_ROWS
+    assert [value for piece in pieces for value in piece.to_pylist()] == [plain(page) for page in pages]
+
+
+def test_articles_are_parsed_once(spark):
+    sources = spark.createDataFrame([("s", "http://s/", None, "slug")], "source string, url string, subsections string, rule_family string")
+    pages = spark.createDataFrame([(1, "s", "http://s/a-b", dt.datetime(2026, 1, 5), 200, "<p>text</p>")], schemas.WEB_PAGES)
+    articles = N.first_articles(pages, sources)
+    assert [r["content"] for r in articles.collect()] == ["text"]
+    plan = articles._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("ArrowEvalPython") == 1
+
+
 def test_sections_and_sources(spark):
     sources = spark.createDataFrame(
         [("s", "https://n.example/{}", "a,b", "slug"), ("s", "https://z.example/{}", "c", "slug"),

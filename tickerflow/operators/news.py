@@ -165,8 +165,9 @@ def first_articles(pages: DataFrame, sources: DataFrame) -> DataFrame:
     fetches = successful(article_fetches(pages, sources))
     first = (fetches.groupBy("url").agg(F.min(F.struct(truncate_to_second("fetched_at"), "page_id")).alias("_f"))
              .select(F.col("_f.page_id").alias("page_id")))
+    # Every successful fetch has content; a filter on it would parse each page a second time.
     return (extract_articles(fetches.join(first, "page_id", "left_semi"), sources)
-            .where(F.col("content").isNotNull()).select("url", "date", "content", "source"))
+            .select("url", "date", "content", "source"))
 
 
 def successful(fetches: DataFrame) -> DataFrame:
